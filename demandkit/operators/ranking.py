@@ -31,6 +31,8 @@ def running_sum(df: DataFrame, value: str, order: list[Column], out: str,
     ``partition_by`` the sum restarts for each group.  ``order`` must be a
     total order for results to be deterministic.
     """
+    from demandkit.session import shared_dir
+    shared_dir(df.sparkSession)  # checkpoint() needs the shared checkpoint folder
     keys = list(partition_by or [])
     n = num_partitions or _shuffle_partitions(df)
     full_order = [F.col(k).asc() for k in keys] + list(order)

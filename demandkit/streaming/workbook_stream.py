@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.session import path_exists, stable_name, table_path
+from demandkit.session import path_exists, shared_dir, stable_name, table_path
 from demandkit.sources import tables, workbooks
 
 
@@ -37,6 +37,7 @@ def _write_batch(df: DataFrame, path: str) -> None:
 def ingest_batch(files: DataFrame, batch_id: int, rows_path: str, quarantine_path: str, log_path: str) -> None:
     """Decode the new files of one micro-batch and record them in the log."""
     spark = files.sparkSession
+    shared_dir(spark)
     keyed = files.withColumn("content_md5", F.md5("content"))
     if path_exists(spark, log_path):
         seen = spark.read.parquet(log_path).where(F.col("batch_id") != batch_id).select("path", "content_md5")
