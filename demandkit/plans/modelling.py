@@ -84,7 +84,7 @@ def stl_default(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replicate_models(replicates: DataFrame, form: str = "hw_damped", horizon: int = HORIZON) -> DataFrame:
     """Fit one form to every (series, rep) replicate and return forecast rows."""
-    models = ets.fit_ets(replicates, [form], keys=[KEY, "rep"], horizon=horizon)
+    models = ets.fit_ets_replicates(replicates, form, key=KEY, batch="rep", horizon=horizon)
     return ets.model_forecasts(models, keys=[KEY, "rep"])
 
 
