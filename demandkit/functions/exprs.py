@@ -80,3 +80,12 @@ def interval_bounds(mean: Column, variance: Column) -> list[Column]:
         (mean - F.lit(Z95) * sd).alias("lo95"),
         (mean + F.lit(Z95) * sd).alias("hi95"),
     ]
+
+
+def to_number(text: str | Column) -> Column:
+    """Text to double, null unless it is a plain decimal number.
+
+    A bare ``try_cast`` would accept a trailing 'D' or 'F' (the JVM's number
+    syntax), which is exactly what a suffixed product code looks like.
+    """
+    return F.when(is_number_text(text), col(text).try_cast("double"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.functions.exprs import to_number
 from demandkit.operators import profile, ranking, sales
 from demandkit.operators.stats import approx_quantiles as _approx_q
 from demandkit.operators.stats import to_long_values
@@ -159,3 +160,34 @@ def two_axis_classes(spark: SparkSession, tables_dir: str, cut=0.8) -> DataFrame
 
 def class_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.class_crosstab(two_axis_classes(spark, tables_dir))
+
+
+def scalar_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-line scalar expressions the analysis relies on, side by side for every raw line.
+
+    Code length, the five-character prefix, concatenation, text-to-number and
+    integer casts that give null instead of failing, missing tests, sale date,
+    month and month label, a week back, a case expression, membership,
+    arithmetic with a safe division, comparisons and a base-10 logarithm.
+    """
+    lines = _lines(spark, tables_dir)
+    prefix = F.substring("stock_code", 1, 5)
+    ds = F.to_date("invoice_ts")
+    return lines.select(
+        "invoice_no", "stock_code",
+        F.char_length("stock_code").alias("code_length"),
+        prefix.alias("prefix"),
+        F.concat(F.lit("code "), "stock_code").alias("label"),
+        to_number(prefix).alias("prefix_number"),
+        F.col("unit_price").try_cast("int").alias("price_int"),
+        F.col("description").isNull().alias("description_missing"),
+        ds.alias("ds"),
+        F.month(ds).alias("month"),
+        F.date_sub(ds, 7).alias("week_before"),
+        F.date_format(F.trunc(ds, "month"), "MMM yy").alias("month_label"),
+        F.when(F.col("quantity") > 0, F.lit("sale")).otherwise(F.lit("return")).alias("kind"),
+        F.col("country").isin("United Kingdom").alias("home_market"),
+        F.try_divide(F.col("quantity") * F.col("unit_price"), F.col("quantity")).alias("price_back"),
+        ((F.col("quantity") >= 1) & ~(F.col("unit_price") <= 0)).alias("positive_sale"),
+        F.when(F.col("quantity") > 0, F.log10(F.col("quantity").cast("double"))).alias("log10_quantity"),
+    )
