@@ -23,13 +23,15 @@ def _shuffle_partitions(df: DataFrame) -> int:
 
 def running_sum(df: DataFrame, value: str, order: list[Column], out: str,
                 partition_by: list[str] | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows up to and including this one.
 
     Rows advance one at a time in ``order`` (a ROWS frame), so ties in the
     leading sort key still get distinct running values.  With
     ``partition_by`` the sum restarts for each group.  ``order`` must be a
-    total order for results to be deterministic.
+    total order for results to be deterministic.  With ``total`` the group's
+    grand total is added too, taken from the per-partition sums so the input
+    is not computed again.
     """
     from demandkit.session import shared_dir
     shared_dir(df.sparkSession)  # checkpoint() needs the shared checkpoint folder
@@ -41,15 +43,19 @@ def running_sum(df: DataFrame, value: str, order: list[Column], out: str,
               .checkpoint())
     sums = ranged.groupBy("_part", *keys).agg(F.sum(value).alias("_psum"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_part", *keys, F.sum("_psum").over(before).alias("_offset"))
+    offsets = sums.select("_part", *keys, F.sum("_psum").over(before).alias("_offset"),
+                          F.sum("_psum").over(Window.partitionBy(*keys)).alias("_grand"))
     # offsets has one row per (partition, group) pair: bounded by the partition
     # count times the groups spanning a partition boundary.
     within = (Window.partitionBy("_part", *keys).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = ranged.join(F.broadcast(offsets), ["_part", *keys], "left")
-    total = F.coalesce(F.col("_offset"), F.lit(0).cast(joined.schema[value].dataType)) \
+    running = F.coalesce(F.col("_offset"), F.lit(0).cast(joined.schema[value].dataType)) \
         + F.sum(value).over(within)
-    return joined.withColumn(out, total.cast(joined.schema[value].dataType)).drop("_part", "_offset")
+    result = joined.withColumn(out, running.cast(joined.schema[value].dataType))
+    if total is not None:
+        result = result.withColumn(total, F.col("_grand").cast(joined.schema[value].dataType))
+    return result.drop("_part", "_offset", "_grand")
 
 
 def _within_cut(running: Column, total: Column, cut) -> Column:
@@ -65,9 +71,7 @@ def pareto_labels(df: DataFrame, value: str, order: list[Column], running: str,
     The row whose running sum first crosses ``cut`` of the total is in the
     tail, and a single row above the cut leaves the head empty.
     """
-    with_running = running_sum(df, value, order, running)
-    total = df.agg(F.sum(value).alias("_total"))
-    labelled = with_running.crossJoin(F.broadcast(total))  # one-row side
+    labelled = running_sum(df, value, order, running, total="_total")
     return labelled.withColumn(
         label, F.when(_within_cut(F.col(running), F.col("_total"), cut), F.lit(head)).otherwise(F.lit(tail))
     ).drop("_total")

@@ -16,7 +16,11 @@ KEY = "series_id"
 
 
 def by_series(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Hash-partition by the series key so later per-series steps reuse it."""
+    """Hash-partition by the series key so later per-series steps reuse it.
+
+    Call it on rows already reduced to at most one per key and date, so a
+    key with many copies is combined before it reaches a single task.
+    """
     return df.repartition(key)
 
 
@@ -35,10 +39,13 @@ def day_values(demand: DataFrame, key: str = KEY, value: str = "y") -> DataFrame
     non-null values), which quality reports use to find repeated dates and
     conflicting corrections.
     """
-    return (by_series(demand, key).groupBy(key, "ds")
+    # aggregate first: copies of a row collapse map-side before any shuffle,
+    # then the per-date rows (at most one per day) are partitioned by series
+    days = (demand.groupBy(key, "ds")
             .agg(F.max(value).alias("y"),
                  F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct(value).alias("n_values")))
+    return by_series(days, key)
 
 
 def _day_number(ds: str | Column = "ds") -> Column:
@@ -73,7 +80,7 @@ def panel_span(demand: DataFrame) -> DataFrame:
 
 def has_gaps(demand: DataFrame, key: str = KEY) -> DataFrame:
     """Missing-date flags over each series' own span and over the panel's span."""
-    per = (by_series(demand, key).groupBy(key)
+    per = (demand.groupBy(key)
            .agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"),
                 F.count_distinct("ds").alias("n_dates")))
     span = panel_span(demand)
@@ -107,7 +114,7 @@ def gap_runs(present: DataFrame, key: str = KEY, span: DataFrame | None = None)
 
 
 def count_gaps(demand: DataFrame, key: str = KEY, full: bool = True) -> DataFrame:
-    present = by_series(demand, key).select(key, "ds").distinct()
+    present = by_series(demand.select(key, "ds").distinct(), key)
     return gap_runs(present, key, panel_span(demand) if full else None)
 
 

@@ -30,8 +30,9 @@ def exact_quantiles(values: DataFrame, probs: list[float], key: str = "column_na
     ``values`` holds one row per observation; keys without values are absent.
     """
     counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    cum = running_sum(counts, "_cnt", [F.col(value).asc()], "_cum", partition_by=[key])
-    sizes = counts.groupBy(key).agg(F.sum("_cnt").alias("n"))
+    cum = running_sum(counts, "_cnt", [F.col(value).asc()], "_cum", partition_by=[key], total="_n")
+    # group sizes come from the checkpointed counts, not from another pass over the input
+    sizes = cum.groupBy(key).agg(F.max("_n").alias("n"))
     # Target positions: for each key and prob, the floor and ceiling ranks.
     targets = sizes.select(
         key, "n",

@@ -136,8 +136,7 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int =
     """
     key = "product_code"
     rollup = _rollup(spark, tables_dir)
-    units = (series.by_series(rollup, key).groupBy(key, "ds")
-             .agg(F.sum("quantity").cast("double").alias("y")))
+    units = series.by_series(rollup.groupBy(key, "ds").agg(F.sum("quantity").cast("double").alias("y")), key)
     filled = series.fill_gaps(units, key, carry=True).select(key, "ds", F.col("y_filled").alias("y"))
     cutoff = units.agg(F.date_sub(F.max("ds"), horizon).alias("_cut"))
     marked = filled.crossJoin(F.broadcast(cutoff))  # one-row side
