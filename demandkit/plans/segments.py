@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.exprs import MONEY, ape, interval_bounds
+from demandkit.functions.exprs import MONEY, ape
 from demandkit.operators import evaluate, forecast, ranking, sales, series
 from demandkit.operators.joins import join_checked
 from demandkit.session import table_path
@@ -160,8 +160,3 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int =
     )
     return per
 
-
-__all__ = [
-    "segment_daily_units", "segment_demand", "segment_autocorrelation", "segment_gap_report",
-    "segment_lag_pairs", "forecast_validation", "product_demand_forecast", "interval_bounds",
-]

@@ -69,3 +69,23 @@ def test_upsert_resumes_after_stop_and_skips_applied_batches(spark):
     expected = duck_for(src).sql(reference_sql("upsert_daily_product_units")).fetchall()
     assert_same_rows(got.collect(), expected, got.columns)
     assert spark.read.parquet(log).groupBy("batch").count().where(F.col("count") > 1).count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark):
+    import datetime as dt
+
+    from demandkit.streaming.sink import merge_add
+
+    work = tempfile.mkdtemp(prefix="run-merge-", dir="/tmp")
+    target = os.path.join(work, "t")
+    schema = "product_code string, ds date, quantity long, n_lines long"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    b1 = spark.createDataFrame([("10001", d1, 5, 1)], schema)
+    b2 = spark.createDataFrame([("10001", d1, 2, 1), ("10002", d2, 3, 1)], schema)
+    keys, sums = ["product_code", "ds"], ["quantity", "n_lines"]
+    merge_add(b1, target, keys, sums, "last_batch", d1)
+    merge_add(b2, target, keys, sums, "last_batch", d2)
+    merge_add(b2, target, keys, sums, "last_batch", d2)  # replay after a stop before logging
+    got = sorted((r["product_code"], r["quantity"], r["n_lines"], r["last_batch"])
+                 for r in spark.read.parquet(target).collect())
+    assert got == [("10001", 7, 2, d2), ("10002", 3, 1, d2)]
