@@ -3,8 +3,8 @@
 A running sum over a total order is the one place a naive window would pull
 a whole table into one task.  ``running_sum`` instead range-partitions the
 rows on the order, checkpoints them so partition numbers are stable, sums
-each partition, broadcasts the per-partition offsets (one row per partition,
-a bounded side) and finishes with a window inside each partition.
+each partition, joins the per-partition offsets back (broadcast when their
+count is proven small) and finishes with a window inside each partition.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import MONEY
+from demandkit.operators.joins import join_checked
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -45,11 +46,12 @@ def running_sum(df: DataFrame, value: str, order: list[Column], out: str,
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select("_part", *keys, F.sum("_psum").over(before).alias("_offset"),
                           F.sum("_psum").over(Window.partitionBy(*keys)).alias("_grand"))
-    # offsets has one row per (partition, group) pair: bounded by the partition
-    # count times the groups spanning a partition boundary.
+    # offsets has one row per (partition, group) pair present: the partition
+    # count without groups, the group count plus boundary pairs with them.
+    # It is broadcast only when that count is proven small.
     within = (Window.partitionBy("_part", *keys).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = ranged.join(F.broadcast(offsets), ["_part", *keys], "left")
+    joined = join_checked(ranged, offsets, ["_part", *keys], "left")
     running = F.coalesce(F.col("_offset"), F.lit(0).cast(joined.schema[value].dataType)) \
         + F.sum(value).over(within)
     result = joined.withColumn(out, running.cast(joined.schema[value].dataType))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandkit.operators.joins import join_checked
 from demandkit.operators.ranking import running_sum
 
 
@@ -50,10 +51,12 @@ def exact_quantiles(values: DataFrame, probs: list[float], key: str = "column_na
         F.struct(F.lit("lo").alias("side"), F.col("lo_rank").alias("rank")),
         F.struct(F.lit("hi").alias("side"), F.col("hi_rank").alias("rank")),
     )).alias("_r")).select(key, "qi", "_r.side", "_r.rank")
-    # ranks has keys * len(probs) * 2 rows: small next to the value counts.
+    # ranks has keys * len(probs) * 2 rows: broadcast while that is proven
+    # small, so one key's many distinct values are not pulled into one task;
+    # with many keys it is a shuffle join on the key.
     ranks = ranks.withColumnRenamed(key, "_tkey")
-    covering = cum.join(
-        F.broadcast(ranks),
+    covering = join_checked(
+        cum, ranks,
         (F.col(key) == F.col("_tkey")) & (F.col("rank") >= F.col("_cum") - F.col("_cnt"))
         & (F.col("rank") < F.col("_cum")),
     ).select(F.col("_tkey").alias(key), "qi", "side", F.col(value).cast("double").alias("qv"))

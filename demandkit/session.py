@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -47,17 +47,17 @@ def run_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``demandkit`` importable in Python workers (pandas UDFs pickle by module).
 
-    Zips the package once per SparkContext and registers it with ``addPyFile``,
-    which is how Spark distributes Python code to executors.
+    Zips the package once per SparkContext into the shared folder and
+    registers it with ``addPyFile``, which is how Spark distributes Python
+    code to executors.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="demandkit-pyfiles-")
-    archive = os.path.join(staging, "demandkit.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in root:
                 continue
@@ -65,10 +65,24 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    archive = run_path(spark, "pyfiles") + "/demandkit.zip"
+    write_bytes(spark, archive, buf.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` on its file system (local, HDFS or object store)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark._jvm
