@@ -165,11 +165,11 @@ def baseline_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The forecasts are written under the shared folder, then scored.
     """
-    from demandkit.session import table_path
+    from demandkit.session import run_path
     prepared = series.prepared_series(_demand(spark, tables_dir))
     fc = baseline_forecasts(prepared)
-    path = table_path(spark, "baseline_forecasts")
-    fc.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "baseline_forecasts")
+    fc.write.parquet(path)
     stored = spark.read.parquet(path)
     pairs = stored.join(prepared.withColumnRenamed("y", "actual"), [KEY, "ds"], "left")
     scores = evaluate.mape_scores(pairs, [KEY, "model"])
@@ -207,14 +207,14 @@ def accuracy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest-MAPE model per series; its forecast rows are written beside the choice."""
-    from demandkit.session import table_path
+    from demandkit.session import run_path
     best = evaluate.select_best_model(_direct_scores(spark, tables_dir))
-    path = table_path(spark, "best_model_choice")
-    best.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "best_model_choice")
+    best.write.parquet(path)
     chosen = spark.read.parquet(path)
     direct = _forecasts(spark, tables_dir).where(F.col("rep").isNull())
     kept = direct.join(chosen.select(KEY, "model"), [KEY, "model"], "left_semi")
-    kept.write.mode("overwrite").parquet(table_path(spark, "best_model_forecasts"))
+    kept.write.parquet(run_path(spark, "best_model_forecasts"))
     return chosen
 
 

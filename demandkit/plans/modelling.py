@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandkit.operators import decompose, ets, evaluate, forecast, series
 from demandkit.operators.bootstrap import block_bootstrap
-from demandkit.session import table_path
+from demandkit.session import run_path
 from demandkit.sources import tables
 
 KEY = "series_id"
@@ -92,8 +92,8 @@ def replicate_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped multiplicative fits and 28-day forecasts for 100 bootstrap replicates per series."""
     comps = series.by_series(tables.series_components(spark, tables_dir).dropDuplicates([KEY, "ds"]))
     reps = block_bootstrap(comps, times=100, block=28, seed=2022)
-    path = table_path(spark, "bootstrap_replicates")
-    reps.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "bootstrap_replicates")
+    reps.write.parquet(path)
     fc = replicate_models(spark.read.parquet(path))
     return fc.select(KEY, "rep", "model", "status", "ds", "h", "mean", "variance")
 
@@ -118,13 +118,13 @@ def bagged_forecast(spark: SparkSession, tables_dir: str, times: int = 100, bloc
     prepared = _prepared(spark, tables_dir)
     fit, held = split_last(prepared)
     comps = decompose.decompose(fit, method="stl").where(F.col("trend").isNotNull())
-    comp_path = table_path(spark, "bagging_components")
-    comps.write.mode("overwrite").parquet(comp_path)
+    comp_path = run_path(spark, "bagging_components")
+    comps.write.parquet(comp_path)
     reps = block_bootstrap(series.by_series(spark.read.parquet(comp_path)), times=times, block=block,
                            seed=seed, floor=floor)
     fc = replicate_models(reps)
-    fc_path = table_path(spark, "bagging_replicate_forecasts")
-    fc.write.mode("overwrite").parquet(fc_path)
+    fc_path = run_path(spark, "bagging_replicate_forecasts")
+    fc.write.parquet(fc_path)
     bagged = evaluate.bagged_mean(spark.read.parquet(fc_path).where(F.col("status") == "ok"))
     point = evaluate.point_forecast_table(bagged)
     actual = held.select(KEY, "ds", F.col("y").alias("actual"))
@@ -160,8 +160,8 @@ def model_selection(spark: SparkSession, tables_dir: str, horizon: int = HORIZON
     train, test = split_last(fit, horizon)
     test_fc = all_model_forecasts(train, horizon)
     val_fc = all_model_forecasts(fit, horizon)
-    val_path = table_path(spark, "selection_validation_forecasts")
-    val_fc.write.mode("overwrite").parquet(val_path)
+    val_path = run_path(spark, "selection_validation_forecasts")
+    val_fc.write.parquet(val_path)
     val_fc = spark.read.parquet(val_path)
     test_scores = evaluate.mape_scores(
         test_fc.join(test.withColumnRenamed("y", "actual"), [KEY, "ds"], "left"), [KEY, "model"])
@@ -170,8 +170,8 @@ def model_selection(spark: SparkSession, tables_dir: str, horizon: int = HORIZON
     scores = (val_scores.withColumnRenamed("mape", "validation_mape")
               .withColumnRenamed("n_scored", "validation_n_scored").drop("n_zero")
               .join(test_scores.select(KEY, "model", F.col("mape").alias("test_mape")), [KEY, "model"], "left"))
-    score_path = table_path(spark, "selection_scores")
-    scores.write.mode("overwrite").parquet(score_path)
+    score_path = run_path(spark, "selection_scores")
+    scores.write.parquet(score_path)
     scores = spark.read.parquet(score_path)
     best = evaluate.select_best_model(
         scores.select(KEY, "model", F.col("validation_mape").alias("mape"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from demandkit.functions.exprs import MONEY, ape
 from demandkit.operators import evaluate, forecast, ranking, sales, series
 from demandkit.operators.joins import join_checked
-from demandkit.session import table_path
+from demandkit.session import run_path
 from demandkit.sources import tables
 
 SEG = "segment"
@@ -43,11 +43,11 @@ def _write_segment_tables(spark: SparkSession, tables_dir: str, cut=0.8) -> tupl
     """Write product classes and all-dates segment units; return both as read back."""
     rollup = _rollup(spark, tables_dir)
     classes = ranking.two_axis_classes(sales.product_totals(rollup), cut)
-    classes_path = table_path(spark, "product_classes")
-    classes.write.mode("overwrite").parquet(classes_path)
+    classes_path = run_path(spark, "product_classes")
+    classes.write.parquet(classes_path)
     classes = spark.read.parquet(classes_path)
-    units_path = table_path(spark, "segment_daily_units")
-    segment_units_all_dates(rollup, classes).write.mode("overwrite").parquet(units_path)
+    units_path = run_path(spark, "segment_daily_units")
+    segment_units_all_dates(rollup, classes).write.parquet(units_path)
     return classes, spark.read.parquet(units_path)
 
 
@@ -119,11 +119,11 @@ def forecast_validation(spark: SparkSession, tables_dir: str, segment: str = "AH
     _classes, units = _write_segment_tables(spark, tables_dir)
     filled = year_series(units).where(F.col(SEG) == segment).select(SEG, "ds", "y")
     fc = validation_forecast(filled, SEG)
-    fc_path = table_path(spark, "validation_forecast")
-    fc.write.mode("overwrite").parquet(fc_path)
+    fc_path = run_path(spark, "validation_forecast")
+    fc.write.parquet(fc_path)
     stored = spark.read.parquet(fc_path)
     score = evaluate.mape_scores(stored.withColumnRenamed("y", "actual"), [SEG])
-    score.write.mode("overwrite").parquet(table_path(spark, "validation_score"))
+    score.write.parquet(run_path(spark, "validation_score"))
     return stored.select("ds", "h", "y", "mean", "variance", "lo80", "hi80", "lo95", "hi95", "ape")
 
 

@@ -1,8 +1,9 @@
 """Batch ingest: raw lines into a curated table and a quarantine table,
 and uploaded workbooks into the raw lines table.
 
-Each job writes its own output folders with overwrite, so running it again
-over the same input leaves the same rows.
+Each run writes fresh output folders under the shared folder, so runs never
+replace each other's tables; running it again over the same input gives the
+same rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators.sales import tag_issues
-from demandkit.session import table_path
+from demandkit.session import run_path
 from demandkit.sources import tables, workbooks
 
 CURATED_COLUMNS = [f.name for f in tables.INVOICE_LINES.fields] + ["ds", "product_code", "revenue", "issue"]
@@ -26,17 +27,17 @@ def publish_lines(tagged: DataFrame, curated_path: str, quarantine_path: str) ->
     spark = tagged.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean = tagged.where(F.col("issue").isNull())
-    (clean.repartitionByRange(n, "ds", "ingest_ts").write.mode("overwrite")
+    (clean.repartitionByRange(n, "ds", "ingest_ts").write
      .partitionBy("ds").parquet(curated_path))
-    tagged.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    tagged.where(F.col("issue").isNotNull()).write.parquet(quarantine_path)
 
 
 def ingest_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each raw line's first issue, publish curated and quarantine tables, return all rows."""
     lines = tables.invoice_lines(spark, tables_dir)
     tagged = tag_issues(lines, tables.invoice_exclusions(spark, tables_dir))
-    curated_path = table_path(spark, "curated_invoice_lines")
-    quarantine_path = table_path(spark, "quarantined_invoice_lines")
+    curated_path = run_path(spark, "curated_invoice_lines")
+    quarantine_path = run_path(spark, "quarantined_invoice_lines")
     publish_lines(tagged, curated_path, quarantine_path)
     curated = spark.read.parquet(curated_path).withColumn("issue", F.lit(None).cast("string"))
     quarantined = spark.read.parquet(quarantine_path)
@@ -46,10 +47,10 @@ def ingest_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every uploaded workbook; write raw line rows and a quarantine list."""
     files = tables.workbook_files(spark, tables_dir)
-    decoded_path = table_path(spark, "workbook_decoded")
-    workbooks.decode_workbooks(files).write.mode("overwrite").parquet(decoded_path)
+    decoded_path = run_path(spark, "workbook_decoded")
+    workbooks.decode_workbooks(files).write.parquet(decoded_path)
     rows, quarantine = workbooks.split_decoded(spark.read.parquet(decoded_path))
-    rows_path = table_path(spark, "workbook_lines")
-    rows.write.mode("overwrite").parquet(rows_path)
-    quarantine.write.mode("overwrite").parquet(table_path(spark, "workbook_quarantine"))
+    rows_path = run_path(spark, "workbook_lines")
+    rows.write.parquet(rows_path)
+    quarantine.write.parquet(run_path(spark, "workbook_quarantine"))
     return spark.read.parquet(rows_path)
