@@ -122,7 +122,9 @@ def bagged_forecast(spark: SparkSession, tables_dir: str, times: int = 100, bloc
     comps.write.parquet(comp_path)
     reps = block_bootstrap(series.by_series(spark.read.parquet(comp_path)), times=times, block=block,
                            seed=seed, floor=floor)
-    fc = replicate_models(reps)
+    rep_path = run_path(spark, "bagging_replicates")
+    reps.write.parquet(rep_path)
+    fc = replicate_models(spark.read.parquet(rep_path))
     fc_path = run_path(spark, "bagging_replicate_forecasts")
     fc.write.parquet(fc_path)
     bagged = evaluate.bagged_mean(spark.read.parquet(fc_path).where(F.col("status") == "ok"))
