@@ -34,6 +34,20 @@ def shared_dir(spark: SparkSession) -> str:
     return fallback
 
 
+# Tasks per core for CPU-heavy per-key Python work (model fits, decompositions).
+# Per-key cost varies with series length and convergence, and hashing keys to
+# partitions is uneven; many small tasks let free cores take the rest.  At
+# sf0.1 locally the damped fits took about 60 s with 2 tasks per core and
+# 13 s with 8.
+TASKS_PER_CORE = 8
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Explicit partition count for grouped Python fits (not folded by adaptive execution)."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a table this library writes, under the shared folder."""
     return f"{shared_dir(spark)}/demandkit_tables/{name}"
