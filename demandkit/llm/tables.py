@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandkit.session import run_path, ship_package
 from demandkit.sources.tables import table_location
@@ -40,14 +41,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-              column: str = "text") -> DataFrame:
+              column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to the rows of ``df`` in Arrow slices of bounded text size."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, column):
+        for piece in slices(batches, column, limit):
             out = work(piece)
             if out is not None:
                 yield out
 
     return df.mapInArrow(run, schema)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """One document in five, by a checksum of its id, is left out of every model's training."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows at most, taken by a hash of ``doc_id``, so that a rerun takes the same ones."""
+    share = rows / max(df.count(), rows)
+    return df.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))

@@ -8,6 +8,7 @@ A null text counts as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,9 @@ _STEP = _U64(0x9E3779B97F4A7C15)
 IS_SPACE = np.zeros(256, np.bool_)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# 1 for every ASCII byte but letters and digits: with these as separators, words lose their punctuation.
+IS_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection, so no collisions)."""
@@ -68,12 +72,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
+def split_words(column: pa.Array, lower: bool = False, separators: np.ndarray = IS_SPACE) -> Words:
     """Find all words; ``lower`` folds A-Z to a-z first."""
     data, texts = text_bytes(column)
     if lower and len(data):
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    inside = ~IS_SPACE[data]
+    inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -115,12 +119,53 @@ def word_hashes(words: Words) -> np.ndarray:
     return hash_spans(words.data, words.start, words.end)
 
 
-def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash of each run of ``n`` consecutive items; runs may cross texts, the caller masks those."""
-    if len(hashes) < n:
-        return np.zeros(0, _U64)
-    m = len(hashes) - n + 1
-    out = hashes[:m].copy()
-    for k in range(1, n):
-        out = mix(out * _STEP + hashes[k:k + m])
-    return out
+def gram_hashes(items: np.ndarray, *sizes: int) -> list[np.ndarray]:
+    """For each size, a hash of every run of so many consecutive items.
+
+    Runs of 1, 2, 4, ... items are hashed once and joined to the sizes asked for.  Runs
+    may cross texts; the caller leaves those out.
+    """
+
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        out = a[:max(0, len(b))] * _STEP
+        out ^= out >> _U64(32)
+        out += b[:len(out)]
+        out *= _MIX1
+        return out
+
+    out: list[np.ndarray | None] = [None] * len(sizes)
+    done, power, run = [0] * len(sizes), 1, items
+    while power <= max(sizes):
+        for k, size in enumerate(sizes):
+            if size & power:
+                out[k] = run if out[k] is None else joined(out[k], run[done[k]:])
+                done[k] += power
+        run, power = joined(run, run[power:]), 2 * power
+    return [mix(x) for x in out]
+
+
+class WordMemory:
+    """Rows of numbers for words, worked out once for each distinct word that a worker meets.
+
+    ``describe`` gets a list of words as bytes and returns one row per word.  After
+    ``limit`` words the memory starts afresh.
+    """
+
+    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], limit: int = 1_000_000):
+        self.describe, self.limit = describe, limit
+        self.keys, self.rows = np.zeros(0, _U64), None
+
+    def __call__(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the distinct words, and for each word the number of its row."""
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.keys) > self.limit:
+            self.keys, self.rows = np.zeros(0, _U64), None
+        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        if new.any() or self.rows is None:
+            whole, at = words.data.tobytes(), first[new]
+            rows = self.describe([whole[a:b] for a, b in zip(words.start[at].tolist(), words.end[at].tolist())])
+            keys = np.concatenate([self.keys, distinct[new]])
+            order = np.argsort(keys, kind="stable")
+            self.keys = keys[order]
+            self.rows = (rows if self.rows is None else np.concatenate([self.rows, rows]))[order]
+        return self.rows[np.searchsorted(self.keys, distinct)], which
