@@ -142,8 +142,18 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
                      "doc_id long, n_tokens long, ids binary, decoded binary", "ids")
 
 
+def default_ranks() -> bytes:
+    """The multilingual rank file of the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
-    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = read_ranks(ranks_path) if ranks_path else default_ranks()
     both = decode(encode(read(spark, tables_dir, "documents"), ranks), ranks)
     return both.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of the documents."""
+    return encode(docs, default_ranks())

@@ -27,6 +27,8 @@ from demandkit.llm.words import gram_hashes
 
 # Bytes of segments in one shard's index, but for an anchor with more of its own.
 SHARD_BYTES = 2_000_000
+# Column for the list of a text's segments; unlikely among a document's own.
+ROWS = "_segment_rows"
 # Tasks that index shards; beyond this number, each takes several shards in turn.
 MOST_PARTITIONS = 20_000
 
@@ -89,13 +91,13 @@ def repeated_segments(docs: DataFrame, windows: Windows) -> DataFrame:
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
     """Join to each text the list of its rows, which is bounded by the text's length."""
-    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("rows"))
+    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(ROWS))
     return docs.join(lists, "doc_id", "left")
 
 
 def flat_rows(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
-    """The structs of column ``rows`` end to end, and for each the number of its text."""
-    lists = batch.column("rows")
+    """The structs of the lists end to end, and for each the number of its text."""
+    lists = batch.column(ROWS)
     sizes = np.diff(lists.offsets.to_numpy())
     sizes[lists.is_null().to_numpy(zero_copy_only=False)] = 0
     return lists.flatten(), np.repeat(np.arange(len(lists)), sizes)
@@ -130,7 +132,7 @@ def marked(docs: DataFrame, windows: Windows, cut: Callable[..., list[bytes]],
     several = (repeated.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"))
                .where("a != b").select("anchor"))
     indexed = distinct if lone_marks is None else distinct.join(several, "anchor", "left_semi")
-    wanted = with_lists(docs, indexed, ["anchor", "content", "copies", "at", "n"]).where("rows IS NOT NULL")
+    wanted = with_lists(docs, indexed, ["anchor", "content", "copies", "at", "n"]).where(F.col(ROWS).isNotNull())
     bodies = written(map_texts(
         wanted, fetch, "anchor long, content long, copies long, at long, n byte, doc_id long, body binary"), "segments")
     shards = 1 + (bodies.agg(F.sum(F.length("body"))).first()[0] or 0) // SHARD_BYTES

@@ -140,6 +140,22 @@ def _cut(column: pa.Array, text: np.ndarray, at: np.ndarray, n: np.ndarray) -> l
 BYTE_WINDOWS = Windows(WINDOW, ANCHOR, _items, SLICE_BYTES)
 
 
+def _with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` and, per text, its segments with repeated windows; every later copy of a segment goes whole."""
+    return with_lists(docs, marked(
+        docs.select("doc_id", "text"), BYTE_WINDOWS, _cut, later_windows,
+        F.expr("IF(is_first, marks, shiftrightunsigned(-1L, 64 - int(n)))"), lone_marks=F.lit(0).cast("long")),
+        ["at", "marks"])
+
+
+def _remaining(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """What is left of each text, which bytes of the batch are gone, and where each text begins."""
+    data, texts = text_bytes(batch.column("text"))
+    gone = covered_items(batch, texts, WINDOW)
+    kept, at = data[~gone].tobytes(), np.append(0, np.cumsum(~gone))[texts].tolist()
+    return [kept[a:b] for a, b in zip(at, at[1:])], gone, texts
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
@@ -147,26 +163,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with a smaller ``doc_id``, or further left in the same one.  Strings are judged on the
     input.  A null text counts as an empty one.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    # Every later copy of a segment goes whole.
-    places = marked(docs, BYTE_WINDOWS, _cut, later_windows,
-                    F.expr("IF(is_first, marks, shiftrightunsigned(-1L, 64 - int(n)))"), lone_marks=F.lit(0).cast("long"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, texts = text_bytes(batch.column("text"))
-        gone = covered_items(batch, texts, WINDOW)
+        kept, gone, texts = _remaining(batch)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = texts[:-1][np.diff(texts) > 0]
         begins[inner] = gone[inner]
         total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[texts])
-        kept, at = data[~gone].tobytes(), np.append(0, np.cumsum(~gone))[texts].tolist()
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([kept[a:b] for a, b in zip(at, at[1:])], pa.binary()),
-             pa.array(np.diff(texts)), pa.array(total(gone)), pa.array(total(begins))],
-            ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+            [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(np.diff(texts)), pa.array(total(gone)),
+             pa.array(total(begins))], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return map_texts(with_lists(docs, places, ["at", "marks"]), work,
+    return map_texts(_with_places(docs.select(F.col("doc_id").cast("long"), "text")), work,
                      "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
@@ -174,3 +183,22 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove repeated byte strings from all documents and return a digest of what remains."""
     return remove_repeats(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` without the repeated strings in their texts; documents of which nothing is left go.
+
+    A character that loses some of its bytes goes whole.  ``n_chars`` follows the text.
+    """
+
+    names = docs.columns
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [x.decode("utf-8", "ignore") for x in _remaining(batch)[0]]
+        columns = {name: batch.column(name) for name in names} | {"text": pa.array(texts, pa.string())}
+        return pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    left = map_texts(_with_places(docs), work, docs.schema).where("trim(text) != ''")
+    if "n_chars" not in names:
+        return left
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

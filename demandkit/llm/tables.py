@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandkit.session import run_path, ship_package
 from demandkit.sources.tables import table_location
@@ -40,7 +41,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             row, base = stop, int(ends[stop - 1])
 
 
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType,
               column: str = "text", limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to the rows of ``df`` in Arrow slices of bounded text size."""
     ship_package(df.sparkSession)
