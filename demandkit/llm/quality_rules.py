@@ -105,4 +105,6 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass every rule, with their own columns unchanged."""
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
-    return judge(own).where("kept").select("doc.*")
+    # The row number keeps the optimiser from moving the filter below the measures, which would
+    # work each of them out again for every rule that uses it.
+    return judge(own).withColumn("row", F.monotonically_increasing_id()).where("kept").select("doc.*")
