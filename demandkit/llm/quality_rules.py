@@ -107,4 +107,4 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
     # The row number keeps the optimiser from moving the filter below the measures, which would
     # work each of them out again for every rule that uses it.
-    return judge(own).withColumn("row", F.monotonically_increasing_id()).where("kept").select("doc.*")
+    return judge(own).withColumn("row", F.monotonically_increasing_id()).where("kept AND row >= 0").select("doc.*")

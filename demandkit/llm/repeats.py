@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from demandkit.llm.tables import SLICE_BYTES, map_texts, written
+from demandkit.llm.tables import SLICE_BYTES, map_texts, release_shuffles, written
 from demandkit.llm.words import gram_hashes
 
 # Bytes of segments in one shard's index, but for an anchor with more of its own.
@@ -83,10 +84,11 @@ def repeated_segments(docs: DataFrame, windows: Windows) -> DataFrame:
              batch.column("doc_id").cast(pa.int64()).take(pa.array(text)), pa.array(at), pa.array(n.astype(np.int8))],
             ["anchor", "content", "doc_id", "at", "n"])
 
-    found = written(map_texts(docs.select("doc_id", "text"), work,
-                              "anchor long, content long, doc_id long, at long, n byte", limit=windows.slice_bytes), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("k")).where("k > 1").select("anchor")
-    return written(found.join(again, "anchor"), "repeated_segments")
+    # One exchange of small rows finds the anchors that occur again.
+    found = map_texts(docs.select("doc_id", "text"), work,
+                      "anchor long, content long, doc_id long, at long, n byte", limit=windows.slice_bytes)
+    again = found.withColumn("k", F.count("*").over(Window.partitionBy("anchor"))).where("k > 1").drop("k")
+    return written(again, "repeated_segments")
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -146,6 +148,7 @@ def marked(docs: DataFrame, windows: Windows, cut: Callable[..., list[bytes]],
     found = (bodies.withColumn("shard", F.pmod(F.hash("anchor"), F.lit(shards)))
              .repartition(min(shards, MOST_PARTITIONS), "shard").groupBy("shard")
              .applyInArrow(search, "anchor long, content long, first_doc long, first_at long, marks long"))
+    release_shuffles(docs.sparkSession)
     if lone_marks is not None:
         found = found.unionAll(distinct.join(several, "anchor", "left_anti").select(
             "anchor", "content", "doc_id", "at", lone_marks))

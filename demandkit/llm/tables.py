@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,9 +23,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(tables_dir, name))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now, not when garbage is next collected.
+
+    Only files of plans that nothing refers to any more go.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back, to cut its lineage."""
     spark = df.sparkSession
+    release_shuffles(spark)
     path = run_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
