@@ -84,25 +84,35 @@ def _convert(column: str, kind: str, value: str):
 
 
 def decode(content: bytes) -> list[dict]:
-    """Records of the first sheet's data rows, each with its sheet ``row_number``."""
+    """Records of the first sheet's data rows, each with its sheet ``row_number``.
+
+    Whatever is wrong with a file ends in a ``WorkbookError``.
+    """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, OSError, EOFError, ValueError) as exc:
+        return _decode(content)
+    except WorkbookError:
+        raise
+    except Exception as exc:
         raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
+
+
+def _decode(content: bytes) -> list[dict]:
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+        shared = [_text(si) for si in sst.findall("m:si", NS)]
+    sheet = ET.fromstring(z.read(_first_sheet_path(z)))
     header: dict[int, str] = {}
-    records = []
+    records, rnum = [], 0
     for row in sheet.iterfind("m:sheetData/m:row", NS):
-        rnum = int(row.get("r"))
+        rnum = int(row.get("r", rnum + 1))
         cells = {}
+        column = -1
         for c in row.findall("m:c", NS):
+            # A cell without a reference follows the one before it.
             ref = _CELL_REF.match(c.get("r", ""))
-            if not ref:
-                continue
+            column = _col_index(ref.group(1)) if ref else column + 1
             t = c.get("t")
             v = c.find("m:v", NS)
             if t == "s":
@@ -114,7 +124,7 @@ def decode(content: bytes) -> list[dict]:
                 kind, value = "text", v.text if v is not None else None
             else:
                 kind, value = "number", v.text if v is not None else None
-            cells[_col_index(ref.group(1))] = (kind, value)
+            cells[column] = (kind, value)
         if not header:
             header = {i: HEADER_COLUMNS[val] for i, (_k, val) in cells.items() if val in HEADER_COLUMNS}
             if not header:

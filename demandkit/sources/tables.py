@@ -89,6 +89,15 @@ def table_location(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a table for a file stream, whether it is one file or a folder of them."""
+    path = table_location(tables_dir, name)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``tables_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(tables_dir, name))

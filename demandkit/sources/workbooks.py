@@ -42,18 +42,14 @@ def _decode_batches(batches: Iterator) -> Iterator:
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
-        out = []
+        # One file at a time, so that only its own rows are held.
         for path, content in zip(paths, contents):
             try:
-                recs = xlsx.decode(bytes(content))
+                out = [rec | {"path": path} for rec in xlsx.decode(bytes(content))]
             except xlsx.WorkbookError as exc:
-                out.append({"path": path, "error": str(exc)[:500]})
-                continue
-            for rec in recs:
-                rec["path"] = path
-                out.append(rec)
-        cols = {name: [r.get(name) for r in out] for name in schema.names}
-        yield pa.RecordBatch.from_arrays([pa.array(cols[f.name], type=f.type) for f in schema], schema=schema)
+                out = [{"path": path, "error": str(exc)}]
+            cols = {name: [r.get(name) for r in out] for name in schema.names}
+            yield pa.RecordBatch.from_arrays([pa.array(cols[f.name], type=f.type) for f in schema], schema=schema)
 
 
 def decode_workbooks(files: DataFrame, partitions: int | None = None) -> DataFrame:

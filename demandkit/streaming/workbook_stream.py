@@ -25,8 +25,8 @@ def upload_stream(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
 
 def workbook_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored upload table read as a stream of arriving files."""
-    return (spark.readStream.schema(tables.WORKBOOK_FILES)
-            .option("pathGlobFilter", "workbook_files.parquet").parquet(tables_dir))
+    folder, pattern = tables.stream_location(spark, tables_dir, "workbook_files")
+    return spark.readStream.schema(tables.WORKBOOK_FILES).option("pathGlobFilter", pattern).parquet(folder)
 
 
 def _write_batch(df: DataFrame, path: str) -> None:

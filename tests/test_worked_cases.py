@@ -144,3 +144,29 @@ def test_gap_fill_keeps_every_date(spark):
     assert [(r["series_id"], r["ds"], r["y"], r["was_gap"]) for r in out] == [
         (1, day(0), 1.0, False), (1, day(1), None, True), (1, day(2), None, True), (1, day(3), 4.0, False),
         (2, day(10), 2.0, False)]
+
+
+def test_arima_orders_do_not_depend_on_the_unit():
+    import numpy as np
+
+    from demandkit.functions import arima
+    y = np.random.default_rng(5).normal(10, 1, 120)
+    orders = [{k: arima.select_orders(y * scale)[k] for k in "pdqPDQ"} for scale in (1, 1000)]
+    assert orders[0] == orders[1]
+
+
+def test_auto_arima_can_be_written(spark, tmp_path):
+    import datetime as dt
+
+    from demandkit.operators.arima import auto_arima
+    rows = [(1, dt.date(2024, 1, 1) + dt.timedelta(days=k), float(5 + k % 7)) for k in range(40)]
+    auto_arima(spark.createDataFrame(rows, "series_id long, ds date, y double")).write.parquet(str(tmp_path / "out"))
+
+
+def test_damaged_workbook_raises_only_its_own_error():
+    import pytest
+
+    from demandkit.functions import xlsx
+    for content in (b"", b"PK\x03\x04 made-up damaged bytes", bytes(100)):
+        with pytest.raises(xlsx.WorkbookError):
+            xlsx.decode(content)
