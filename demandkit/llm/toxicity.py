@@ -84,7 +84,7 @@ def fit(labelled: DataFrame, settings: Ftrl = Ftrl(), sample_rows: int = SAMPLE_
             yield pa.RecordBatch.from_arrays([pa.array([place.astype("<i4").tobytes()]), pa.array([value.tobytes()]),
                                               pa.array([bias])], ["place", "value", "bias"])
 
-    rows = (labelled.where("label IS NOT NULL").coalesce(1)
+    rows = (labelled.where("label IS NOT NULL").repartition(1)
             .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").select("text", F.col("label").cast("double"))
             .mapInArrow(run, "place binary, value binary, bias double").collect())
     if not rows:
