@@ -1,10 +1,12 @@
 """Day-by-day keyed merges of arriving invoice lines into daily product units.
 
-Lines are grouped into batches by the calendar date they arrived.  Valid
-sales are first aggregated once per (batch, product, date) into a staging
-table partitioned by batch, so each merge reads only its own small batch.
-Batches are applied in date order; a batch log records each applied batch,
-so a re-run skips it and a restart continues with the next one.
+Lines are grouped into batches by the calendar date they arrived.  The valid sales of
+all days that aren't merged yet are first aggregated in one job, into a table with a
+folder per arrival day, so each merge reads only its own small batches.  They are
+applied in date order: a daily run merges its one batch, and a backlog is caught up a
+month of batches at a time, which gives the same rows as one by one.  The target's
+commits are the batch log: a batch in it is skipped, and after a stop the next run goes
+on with the first one that isn't.
 """
 
 from __future__ import annotations
@@ -14,54 +16,55 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import MONEY
 from demandkit.operators.sales import valid_sales
-from demandkit.session import path_exists, stable_name, table_path
+from demandkit.session import run_path, stable_name, table_path
 from demandkit.sources import tables
-from demandkit.streaming.sink import merge_add
+from demandkit.streaming.sink import DatedTable, adding
 
 KEYS = ["product_code", "ds"]
 SUMS = ["quantity", "revenue", "n_lines"]
+# Arrival days that one merge takes of a backlog.
+DAYS_PER_MERGE = 31
+BATCH = f"product_code string, ds date, quantity bigint, revenue {MONEY}, n_lines bigint"
 
 
-def stage_batches(lines: DataFrame, exclusions: DataFrame, staging_path: str) -> None:
-    """Aggregate valid sales per arrival date, product and sale date; partition by arrival date."""
-    staged = (valid_sales(lines, exclusions).withColumn("batch", F.to_date("ingest_ts"))
-              .groupBy("batch", *KEYS)
-              .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").cast(MONEY).alias("revenue"),
-                   F.count(F.lit(1)).alias("n_lines")))
-    staged.write.mode("overwrite").partitionBy("batch").parquet(staging_path)
+def daily_units_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, f"{BATCH}, last_batch date")
 
 
-def apply_batches(spark: SparkSession, staging_path: str, target_path: str, log_path: str,
-                  max_batches: int | None = None) -> int:
-    """Merge staged batches not yet in the log, oldest first; returns how many were applied."""
-    staged = spark.read.parquet(staging_path)
-    # one row per arrival day: the batch schedule, bounded by the calendar
-    pending = staged.select("batch").distinct()
-    if path_exists(spark, log_path):
-        pending = pending.join(spark.read.parquet(log_path), "batch", "left_anti")
-    # (arrival day, sale date) pairs: which date partitions each batch touches
+def stage_batches(lines: DataFrame, exclusions: DataFrame, staging_path: str, merged: set[str] = frozenset()) -> None:
+    """Aggregate valid sales per arrival date, product and sale date, but for arrival dates in ``merged``."""
+    arrived = lines.withColumn("batch", F.to_date("ingest_ts"))
+    if merged:
+        arrived = arrived.where(~F.col("batch").isin([F.to_date(F.lit(day)) for day in sorted(merged)]))
+    (valid_sales(arrived, exclusions).groupBy("batch", *KEYS)
+     .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").cast(MONEY).alias("revenue"),
+          F.count(F.lit(1)).alias("n_lines"))
+     .write.partitionBy("batch").parquet(staging_path))
+
+
+def apply_batches(target: DatedTable, staging_path: str, max_batches: int | None = None,
+                  days_per_merge: int = DAYS_PER_MERGE) -> int:
+    """Merge staged batches that aren't in the target yet, oldest first; returns how many were applied."""
+    staged = target.spark.read.schema(f"{BATCH}, batch date").parquet(staging_path)
+    # (arrival day, sale date) pairs: which dates each batch touches, bounded by the calendar.
     touched: dict = {}
-    for r in staged.join(pending, "batch", "left_semi").select("batch", "ds").distinct().collect():
-        touched.setdefault(r["batch"], []).append(r["ds"])
-    applied = 0
-    for day in sorted(touched):
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = staged.where(F.col("batch") == F.lit(day)).drop("batch")
-        merge_add(batch, target_path, KEYS, SUMS, "last_batch", day, touched=touched[day])
-        spark.createDataFrame([(day,)], "batch date").write.mode("append").parquet(log_path)
-        applied += 1
-    return applied
+    for batch, day in staged.select("batch", "ds").distinct().collect():
+        touched.setdefault(batch, set()).add(day)
+    pending = [batch for batch in sorted(touched) if str(batch) not in target.merged][:max_batches]
+    for k in range(0, len(pending), days_per_merge):
+        days = pending[k:k + days_per_merge]
+        rows = staged.where(F.col("batch").isin(days)).withColumnRenamed("batch", "last_batch")
+        target.merge([str(d) for d in days], rows, set().union(*(touched[d] for d in days)),
+                     adding(KEYS, SUMS, "last_batch"))
+    return len(pending)
 
 
 def upsert_daily_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every arrival-day batch of valid sales to the daily product units table."""
+    """Apply every new arrival-day batch of valid sales to the daily product units table."""
     name = stable_name("upsert_daily_product_units", tables_dir)
-    staging = table_path(spark, f"upsert_staging_{name}")
-    target = table_path(spark, f"daily_product_units_{name}")
-    log = table_path(spark, f"upsert_batch_log_{name}")
-    if not path_exists(spark, staging):
-        stage_batches(tables.invoice_lines(spark, tables_dir), tables.invoice_exclusions(spark, tables_dir),
-                      staging)
-    apply_batches(spark, staging, target, log)
-    return spark.read.parquet(target).select("product_code", "ds", "quantity", "revenue", "n_lines", "last_batch")
+    target = daily_units_table(spark, table_path(spark, f"daily_product_units_{name}"))
+    staging = run_path(spark, "arrived_units")
+    stage_batches(tables.invoice_lines(spark, tables_dir), tables.invoice_exclusions(spark, tables_dir),
+                  staging, target.merged)
+    apply_batches(target, staging)
+    return target.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from demandkit.plans.reference_sql import reference_sql
 from demandkit.sources import tables
 from demandkit.streaming import invoice_stream, upsert
+from demandkit.streaming.sink import DatedTable, adding
 
 from .conftest import assert_same_rows, duck_for, tables_dir
 
@@ -27,6 +29,20 @@ def _land_by_month(src: str, landing: str, months: list[str]) -> None:
             f"TO '{landing}/lines_{m}.parquet' (FORMAT PARQUET)")
 
 
+def _lines(spark, *rows):
+    """Made-up lines: (arrival, sale, stock code, quantity, country)."""
+    day = dt.datetime.fromisoformat
+    return spark.createDataFrame(
+        [("1", code, "x", n, day(sold), 2, None, country, day(arrived)) for arrived, sold, code, n, country in rows],
+        "invoice_no string, stock_code string, description string, quantity long, invoice_ts timestamp_ntz, "
+        "unit_price int, customer_id long, country string, ingest_ts timestamp_ntz",
+    ).withColumn("unit_price", F.col("unit_price").cast("decimal(12,3)"))
+
+
+def _save_exclusions(spark, folder):
+    spark.createDataFrame([], tables.INVOICE_EXCLUSIONS).write.parquet(f"{folder}/invoice_exclusions.parquet")
+
+
 def test_stream_restart_matches_batch(spark):
     src = tables_dir(FOLDER)
     months = [r[0] for r in duckdb.connect().execute(
@@ -39,53 +55,76 @@ def test_stream_restart_matches_batch(spark):
     excl = tables.invoice_exclusions(spark, src)
 
     def run():
-        agg = invoice_stream.daily_product_units_stream(invoice_stream.line_stream(spark, landing), excl)
-        invoice_stream.run_to_table(agg, target, ckpt, invoice_stream.PRODUCT_KEYS, "ds")
+        lines = invoice_stream.line_stream(spark, landing, files_per_trigger=3)
+        table = DatedTable(spark, target, invoice_stream.PRODUCT_UNITS)
+        invoice_stream.run_to_table(invoice_stream.daily_product_units_stream(lines, excl), table, ckpt,
+                                    invoice_stream.PRODUCT_KEYS)
+        return table
 
     half = len(months) // 2
     _land_by_month(src, landing, months[:half])
     run()
     _land_by_month(src, landing, months[half:])
     run()
-    run()  # nothing new: no change
-    got = spark.read.parquet(target).select("product_code", "ds", "quantity", "revenue", "n_lines")
+    got = run().read()  # nothing new: no change
     expected = duck_for(src).sql(reference_sql("stream_invoice_lines")).fetchall()
     assert_same_rows(got.collect(), expected, got.columns)
 
 
+def test_stream_reads_tables_of_many_files_and_starts_without_valid_sales(spark):
+    folder = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    path = f"{folder}/invoice_lines.parquet"
+    _save_exclusions(spark, folder)
+    _lines(spark, ("2024-01-01", "2024-01-01", "10001", 1, "France")).write.parquet(path)
+    assert invoice_stream.stream_invoice_lines(spark, folder).count() == 0
+    _lines(spark, *[("2024-01-02", "2024-01-01", "10001", k, "United Kingdom") for k in (1, 2, 3)]) \
+        .repartition(3).write.mode("append").parquet(path)
+    got = invoice_stream.stream_invoice_lines(spark, folder).collect()
+    assert [(r.product_code, r.quantity, r.n_lines) for r in got] == [("10001", 6, 3)]
+
+
 def test_upsert_resumes_after_stop_and_skips_applied_batches(spark):
     src = tables_dir(FOLDER)
     work = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
-    staging, target, log = (os.path.join(work, n) for n in ("staging", "target", "log"))
+    staging, path = os.path.join(work, "staging"), os.path.join(work, "target")
     upsert.stage_batches(tables.invoice_lines(spark, src), tables.invoice_exclusions(spark, src), staging)
-    first = upsert.apply_batches(spark, staging, target, log, max_batches=5)
+    first = upsert.apply_batches(upsert.daily_units_table(spark, path), staging, max_batches=5, days_per_merge=1)
     assert first == 5
-    rest = upsert.apply_batches(spark, staging, target, log)
-    assert upsert.apply_batches(spark, staging, target, log) == 0
-    n_batches = spark.read.parquet(staging).select("batch").distinct().count()
-    assert first + rest == n_batches
-    got = spark.read.parquet(target).select(*[c for c in ["product_code", "ds", "quantity", "revenue",
-                                                          "n_lines", "last_batch"]])
+    target = upsert.daily_units_table(spark, path)
+    rest = upsert.apply_batches(target, staging)
+    assert upsert.apply_batches(target, staging) == 0
+    assert first + rest == spark.read.parquet(staging).select("batch").distinct().count()
     expected = duck_for(src).sql(reference_sql("upsert_daily_product_units")).fetchall()
-    assert_same_rows(got.collect(), expected, got.columns)
-    assert spark.read.parquet(log).groupBy("batch").count().where(F.col("count") > 1).count() == 0
-
-
-def test_replayed_batch_changes_nothing(spark):
-    import datetime as dt
-
-    from demandkit.streaming.sink import merge_add
-
-    work = tempfile.mkdtemp(prefix="run-merge-", dir="/tmp")
-    target = os.path.join(work, "t")
-    schema = "product_code string, ds date, quantity long, n_lines long"
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    b1 = spark.createDataFrame([("10001", d1, 5, 1)], schema)
-    b2 = spark.createDataFrame([("10001", d1, 2, 1), ("10002", d2, 3, 1)], schema)
-    keys, sums = ["product_code", "ds"], ["quantity", "n_lines"]
-    merge_add(b1, target, keys, sums, "last_batch", d1)
-    merge_add(b2, target, keys, sums, "last_batch", d2)
-    merge_add(b2, target, keys, sums, "last_batch", d2)  # replay after a stop before logging
-    got = sorted((r["product_code"], r["quantity"], r["n_lines"], r["last_batch"])
-                 for r in spark.read.parquet(target).collect())
-    assert got == [("10001", 7, 2, d2), ("10002", 3, 1, d2)]
+    assert_same_rows(target.read().collect(), expected, target.read().columns)
+
+
+def test_upsert_takes_up_days_that_arrive_later(spark):
+    folder = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
+    path = f"{folder}/invoice_lines.parquet"
+    _save_exclusions(spark, folder)
+    _lines(spark, ("2024-01-01", "2024-01-01", "10001", 5, "United Kingdom")).write.parquet(path)
+    assert upsert.upsert_daily_product_units(spark, folder).count() == 1
+    _lines(spark, ("2024-01-02", "2024-01-01", "10001A", 2, "United Kingdom"),
+           ("2024-01-03", "2024-01-03", "10002", 3, "United Kingdom")).write.mode("append").parquet(path)
+    got = sorted(tuple(r) for r in upsert.upsert_daily_product_units(spark, folder)
+                 .selectExpr("product_code", "quantity", "n_lines", "string(last_batch)").collect())
+    assert got == [("10001", 7, 2, "2024-01-02"), ("10002", 3, 1, "2024-01-03")]
+
+
+def test_merge_stopped_before_its_commit_is_done_again(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-merge-", dir="/tmp"), "t")
+    schema, day = "k string, ds date, n long, seen date", dt.date(2024, 1, 1)
+    add = adding(["k", "ds"], ["n"], "seen")
+
+    def rows(n):
+        return spark.createDataFrame([("a", day, n, day)], schema)
+
+    table = DatedTable(spark, path, schema)
+    assert table.merge(["one"], rows(5), [day], add)
+    # A stopped merge has written data but no commit.
+    rows(99).write.partitionBy("ds").parquet(f"{path}/data/merge=00000001")
+    table = DatedTable(spark, path, schema)
+    assert [r.n for r in table.read().collect()] == [5]
+    assert table.merge(["two"], rows(2), [day], add)
+    assert not DatedTable(spark, path, schema).merge(["two"], rows(2), [day], add)
+    assert [r.n for r in DatedTable(spark, path, schema).read().collect()] == [7]
