@@ -99,11 +99,13 @@ def profile_string(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _micros(c: str) -> F.Column:
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, `{c}`)")
+    # By way of an interval, which knows no time zone and so no hour that a clock change skips.
+    return F.expr(f"cast(cast(cast(`{c}` - {EPOCH_NTZ} AS INTERVAL SECOND) AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
 
 
 def _from_micros(c: F.Column) -> F.Column:
-    return F.timestamp_add("MICROSECOND", c, F.expr(EPOCH_NTZ))
+    seconds = (c.cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(secs=seconds)
 
 
 def profile_timestamp(df: DataFrame, columns: list[str]) -> DataFrame:

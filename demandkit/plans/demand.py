@@ -163,7 +163,7 @@ def baseline_forecasts(prepared: DataFrame, horizon: int = 28) -> DataFrame:
 def baseline_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold out each series' last 28 dates, forecast with snaive and tslm, score both.
 
-    The forecasts are written under the shared folder, then scored.
+    The forecasts are written under the shared folder, then scored; so are the scores.
     """
     from demandkit.session import run_path
     prepared = series.prepared_series(_demand(spark, tables_dir))
@@ -172,8 +172,10 @@ def baseline_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     fc.write.parquet(path)
     stored = spark.read.parquet(path)
     pairs = stored.join(prepared.withColumnRenamed("y", "actual"), [KEY, "ds"], "left")
-    scores = evaluate.mape_scores(pairs, [KEY, "model"])
-    return scores.select(KEY, "model", "n_scored", "n_zero", "mape")
+    scores = evaluate.mape_scores(pairs, [KEY, "model"]).select(KEY, "model", "n_scored", "n_zero", "mape")
+    scores_path = run_path(spark, "baseline_scores")
+    scores.write.parquet(scores_path)
+    return spark.read.parquet(scores_path)
 
 
 def forecast_from_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def test_merge_stopped_before_its_commit_is_done_again(spark):
     table = DatedTable(spark, path, schema)
     assert table.merge(["one"], rows(5), [day], add)
     # A stopped merge has written data but no commit.
-    rows(99).write.partitionBy("ds").parquet(f"{path}/data/merge=00000001")
+    rows(99).write.partitionBy("ds").parquet(f"{path}/data/merge=stopped")
     table = DatedTable(spark, path, schema)
     assert [r.n for r in table.read().collect()] == [5]
     assert table.merge(["two"], rows(2), [day], add)

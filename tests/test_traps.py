@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import is_number_text, to_number
-from demandkit.operators import decompose, ets, series
+from demandkit.operators import decompose, ets, profile, series
 from demandkit.operators.bootstrap import block_bootstrap
 from demandkit.sources import tables
 
@@ -66,3 +66,15 @@ def test_day_values_ignore_row_order(spark):
     a = series.day_values(demand).orderBy("series_id", "ds").collect()
     b = series.day_values(demand.orderBy(F.rand(7)).repartition(5)).orderBy("series_id", "ds").collect()
     assert a == b
+
+
+def test_median_timestamp_is_the_same_in_every_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # Clocks in New York skip this hour.
+    skipped = dt.datetime(2024, 3, 10, 2, 30, 0, 123457)
+    df = spark.createDataFrame([(skipped,), (skipped,), (None,)], "ts timestamp_ntz")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert profile.profile_timestamp(df, ["ts"]).first().median_ts == skipped
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
