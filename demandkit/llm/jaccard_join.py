@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import components
-from demandkit.llm.tables import map_texts, read, written
+from demandkit.llm.tables import ROW, keyed, map_texts, read, written
 from demandkit.llm.words import gram_hashes, mix, split_words, word_hashes
 
 # One n-gram in four, by hash, is counted over the corpus.
 COUNTED = np.uint64(4)
 TWO = np.uint64(2)
-# Document ids that may be broadcast: 16 MB.
+# Row keys that may be broadcast: 16 MB.
 FEW_IDS = 2_000_000
 # Texts and n-grams that one task compares; larger regions are dealt in pairs of parts.
 PART_TEXTS, PART_GRAMS = 256, 1_000_000
@@ -123,14 +123,13 @@ def region_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
     return out
 
 
-def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+def near_copies(docs: DataFrame, like: Likeness) -> DataFrame:
+    """``ROW``, ``doc_id``, ``n`` (n-grams) and ``first`` of every row of ``docs``, which has ``ROW``.
 
-    The component is the smallest ``doc_id`` that links lead to, the document's own
-    included.  A null text counts as an empty one; those have no n-grams and no links.
-    Repeated rows are each other's copies.
+    ``first`` is the row that stands for all that links lead to: the one with the smallest
+    ``doc_id``, and rows without an id come last.  It is null for texts without n-grams.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(ROW, F.col("doc_id").cast("long"), "text")
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, at = gram_sets(batch.column("text"), like.words)
@@ -139,21 +138,23 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         counted = np.flatnonzero(grams % COUNTED == 0)
         some, ends = grams[counted].view(np.int64), np.searchsorted(counted, at).astype(np.int32)
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(at)), pa.array(np.diff(total[at]).view(np.int64)),
+            [batch.column(ROW), batch.column("doc_id"), pa.array(np.diff(at)), pa.array(np.diff(total[at]).view(np.int64)),
              pa.array(np.diff(check[at]).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(some))],
-            ["doc_id", "n", "key", "check", "some"])
+            [ROW, "doc_id", "n", "key", "check", "some"])
 
-    # Equal sets have equal sums of hashes; one document stands for all of them.
-    described = map_texts(docs, describe, "doc_id long, n long, key long, check long, some array<long>")
+    # Equal sets have equal sums of hashes; one row stands for all of them.
+    described = map_texts(docs, describe, f"{ROW} long, doc_id long, n long, key long, check long, some array<long>")
     texts = written(described, "gram_sets")
-    same = texts.where("n > 0").groupBy("key", "check", "n").agg(F.min("doc_id").alias("leader"))
+    same = (texts.where("n > 0").groupBy("key", "check", "n")
+            .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first"))
+            .withColumn("leader", F.col("first")[ROW]))
 
     # An n-gram in one set only can't be shared.  With more of those than links allow, a set has no partner.
     counts = (texts.select("key", F.explode("some").alias("gram")).groupBy("gram")
               .agg(F.min("key").alias("key"), F.max("key").alias("other")))
     alone = counts.where("key = other").groupBy("key").agg(F.count("*").alias("n_alone"))
     open_ = written(same.join(alone, "key", "left")
-                    .where(f"coalesce(n_alone, 0) <= n * {100 - like.percent} div 100").selectExpr("leader AS doc_id"), "open")
+                    .where(f"coalesce(n_alone, 0) <= n * {100 - like.percent} div 100").selectExpr(f"leader AS {ROW}"), "open")
 
     def halves(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each set with its even n-grams, and as many odd ones as the even ones fall short of a beginning."""
@@ -163,48 +164,60 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         even = [x[x % TWO == 0].view(np.int64) for x in own]
         odd = [x[x % TWO == 1][:max(0, n - len(e))].view(np.int64) for x, e, n in zip(own, even, need)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([x.tobytes() for x in own], pa.binary()), pa.array(need),
+            [batch.column(ROW), pa.array([x.tobytes() for x in own], pa.binary()), pa.array(need),
              pa.array(even, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
-            ["doc_id", "grams", "need", "even", "odd"])
+            [ROW, "grams", "need", "even", "odd"])
 
-    # Ids alone are small; while they are few, the texts needn't be shuffled for them.
+    # Keys alone are small; while they are few, the texts needn't be shuffled for them.
     ids = F.broadcast(open_) if open_.count() <= FEW_IDS else open_
-    sets = written(map_texts(docs.join(ids, "doc_id").dropDuplicates(["doc_id"]), halves,
-                             "doc_id long, grams binary, need long, even array<long>, odd array<long>"), "open_sets")
+    sets = written(map_texts(docs.join(ids, ROW), halves,
+                             f"{ROW} long, grams binary, need long, even array<long>, odd array<long>"), "open_sets")
 
     # Linked sets share one of their first n-grams, in any order that is the same for all sets.  The
     # rarest come first: so those of one set only use up places, and frequent ones hardly matter.
-    grams = sets.select("doc_id", F.explode("even").alias("gram"))
+    grams = sets.select(ROW, F.explode("even").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("k")).where("k > 1")
-    ranked = grams.join(shared, "gram").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("k", "gram"))).alias("shared"))
-    begun = (sets.select("doc_id", "need", "odd", F.size("even").alias("n_even")).join(ranked, "doc_id", "left")
+    ranked = grams.join(shared, "gram").groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("k", "gram"))).alias("shared"))
+    begun = (sets.select(ROW, "need", "odd", F.size("even").alias("n_even")).join(ranked, ROW, "left")
              .withColumn("shared", F.coalesce("shared", F.array().cast("array<struct<k:bigint,gram:bigint>>")))
              .withColumn("places", F.expr("need - (n_even - size(shared))")).where("places > 0"))
-    firsts = written(begun.select("doc_id", F.explode(F.concat(
+    firsts = written(begun.select(ROW, F.explode(F.concat(
         F.expr("slice(shared, 1, int(places)).gram"), "odd")).alias("gram")), "first_grams")
-    meeting = firsts.groupBy("gram").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("c")).where("b != c")
-    regions = components(firsts.join(meeting, "gram").where("doc_id != b").selectExpr("doc_id AS a", "b").distinct())
+    meeting = firsts.groupBy("gram").agg(F.min(ROW).alias("b"), F.max(ROW).alias("c")).where("b != c")
+    regions = components(firsts.join(meeting, "gram").where(f"{ROW} != b").selectExpr(f"{ROW} AS a", "b").distinct())
 
     # Large regions are cut into parts by hash, and each pair of parts is one task's work.
-    members = sets.select("doc_id", "grams").join(regions.withColumnRenamed("node", "doc_id"), "doc_id")
+    members = sets.select(ROW, "grams").join(regions.withColumnRenamed("node", ROW), ROW)
     parts = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum(F.length("grams")) / (8 * PART_GRAMS))).alias("parts"))
-    paired = (members.join(parts, "component").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
+    paired = (members.join(parts, "component").withColumn("part", F.expr(f"pmod(xxhash64({ROW}), parts)"))
               .withColumn("with", F.explode(F.expr("sequence(0L, parts - 1)")))
-              .select("component", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), "doc_id", "grams"))
+              .select("component", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), ROW, "grams"))
 
     def join_region(rows: pa.Table) -> pa.Table:
         own = [np.frombuffer(x, np.uint64) for x in rows["grams"].to_pylist()]
-        ids = rows["doc_id"].to_pylist()
+        ids = rows[ROW].to_pylist()
         pairs = region_links(own, like)
         return pa.table({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
 
     links = written(paired.groupBy("component", "i", "j").applyInArrow(join_region, "a long, b long"), "links")
-    linked = components(links)
-    leaders = same.join(linked.withColumnRenamed("node", "leader"), "leader", "left").select(
-        "key", "check", "n", F.coalesce("component", "leader").alias("component_id"))
-    return (texts.drop("some").join(leaders, ["key", "check", "n"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    linked = components(links).withColumnRenamed("node", "leader")
+    # One row stands for each component.
+    firsts_of = linked.join(same, "leader").groupBy("component").agg(F.min("first").alias("best"))
+    leaders = same.join(linked.join(firsts_of, "component"), "leader", "left").select(
+        "key", "check", "n", F.coalesce("best", "first").alias("first"))
+    return texts.drop("some").join(leaders, ["key", "check", "n"], "left").select(ROW, "doc_id", "n", "first")
+
+
+def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    The component is the smallest ``doc_id`` that links lead to, the document's own
+    included.  A null text counts as an empty one; those have no n-grams and no links.
+    Rows are compared by their texts, also if they have the same ``doc_id`` or none.
+    """
+    return near_copies(keyed(docs.select("doc_id", "text")), like).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,6 +226,7 @@ def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without near duplicates, and of each group the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without near duplicates, and of each group one row: that with the smallest id."""
+    rows = keyed(docs)
+    kept = near_copies(rows, Likeness()).where(f"first IS NULL OR first.{ROW} = {ROW}").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)

@@ -17,6 +17,8 @@ from demandkit.sources.tables import table_location
 # Bytes of text that a Python worker holds at once, but for a single longer text.
 # The flat arrays made from it take about thirty times as much.
 SLICE_BYTES = 4_000_000
+# Column for a row's own key; unlikely among a table's own.
+ROW = "_row_key"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,6 +43,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame) -> DataFrame:
+    """Add ``ROW``, a number that no other row has and that is the same whenever ``df`` is read.
+
+    Ids can be null or occur again, so they don't tell rows apart.  Rows straight from
+    Parquet files are numbered by file and place; all others are written to files first.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    if not plan.nodeName().startswith("LogicalRelation") or "parquet" not in plan.simpleString(1).lower():
+        return keyed(written(df, "rows"))
+    place = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    paths = sorted(r[0] for r in place.select("_file").distinct().collect())
+    files = df.sparkSession.createDataFrame(pa.table({"_number": pa.array(range(len(paths)), pa.int64()), "_file": paths}))
+    return place.join(F.broadcast(files), "_file").select(
+        *(F.col(f"`{c}`") for c in df.columns), F.expr("shiftleft(_number, 40) + _index").alias(ROW))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of ``column``, or a single row."""
     for batch in batches:

@@ -90,6 +90,16 @@ def test_jaccard_join_equals_comparing_all_pairs(docs, empty):
     assert jaccard_join.near_duplicates(empty, like).count() == 0
 
 
+def test_near_duplicates_keep_one_row_of_each_also_without_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(4))
+    # Made up: copies under one id, near copies with and without an id, two texts of one id, and texts without an id.
+    rows = [(1, a), (1, a), (2, b), (None, b + " end"), (1, c), (None, d), (None, None), (None, c + " end"), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in jaccard_join.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (1, c), (None, d), (None, None), (None, "")], key=str)
+
+
 def test_quality_measures(docs):
     got = {r.doc_id: r for r in quality_rules.judge(docs.select("doc_id", "text")).collect()}
     for doc_id, text in enumerate(made_up_texts()):
