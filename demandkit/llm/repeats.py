@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from demandkit.llm.tables import SLICE_BYTES, map_texts, release_shuffles, written
+from demandkit.llm.tables import ROW, SLICE_BYTES, map_texts, release_shuffles, written
 from demandkit.llm.words import gram_hashes
 
 # Bytes of segments in one shard's index, but for an anchor with more of its own.
@@ -75,26 +75,26 @@ class Windows:
 
 
 def repeated_segments(docs: DataFrame, windows: Windows) -> DataFrame:
-    """``anchor``, ``content``, ``doc_id``, ``at`` and ``n`` of all segments whose anchor occurs again."""
+    """``anchor``, ``content``, ``turn``, ``ROW``, ``at`` and ``n`` of all segments whose anchor occurs again."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         anchor, content, text, at, n = windows.segments(batch.column("text"))
         return pa.RecordBatch.from_arrays(
             [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-             batch.column("doc_id").cast(pa.int64()).take(pa.array(text)), pa.array(at), pa.array(n.astype(np.int8))],
-            ["anchor", "content", "doc_id", "at", "n"])
+             *(batch.column(c).take(pa.array(text)) for c in ("turn", ROW)), pa.array(at), pa.array(n.astype(np.int8))],
+            ["anchor", "content", "turn", ROW, "at", "n"])
 
     # One exchange of small rows finds the anchors that occur again.
-    found = map_texts(docs.select("doc_id", "text"), work,
-                      "anchor long, content long, doc_id long, at long, n byte", limit=windows.slice_bytes)
+    found = map_texts(docs, work, f"anchor long, content long, turn long, {ROW} long, at long, n byte",
+                      limit=windows.slice_bytes)
     again = found.withColumn("k", F.count("*").over(Window.partitionBy("anchor"))).where("k > 1").drop("k")
     return written(again, "repeated_segments")
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Join to each text the list of its rows, which is bounded by the text's length."""
-    lists = rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias(ROWS))
-    return docs.join(lists, "doc_id", "left")
+    """Join to each text the list of its segments, which is bounded by the text's length."""
+    lists = rows.groupBy(ROW).agg(F.collect_list(F.struct(*columns)).alias(ROWS))
+    return docs.join(lists, ROW, "left")
 
 
 def flat_rows(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
@@ -106,55 +106,58 @@ def flat_rows(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
 
 
 def marked(docs: DataFrame, windows: Windows, cut: Callable[..., list[bytes]],
-           index: Callable[[pa.Table], np.ndarray], place_marks: Column, lone_marks: Column | None = None) -> DataFrame:
-    """``doc_id``, ``at`` and ``marks`` of every segment with a marked window.
+           index: Callable[[pa.Table], np.ndarray], place_marks: Column, lone_marks: Column | None = None,
+           turn: str = "0") -> DataFrame:
+    """``ROW``, ``at`` and ``marks`` of every segment with a marked window; ``docs`` has ``ROW``.
 
     ``cut(column, text, at, n)`` returns segments' contents as bytes.  ``index`` gets a
-    shard's distinct segments (``copies``, ``doc_id``, ``at``, ``n``, ``body``), each at its
-    first place, and returns their marks: bit k for window k.  ``place_marks`` makes from
-    ``marks``, ``n`` and ``is_first`` the marks of each place that has the segment.
+    shard's distinct segments (``copies``, ``turn``, ``ROW``, ``at``, ``n``, ``body``), each at its
+    first place by ``turn``, row and ``at``, and returns their marks: bit k for window k.
+    ``place_marks`` makes from ``marks``, ``n`` and ``is_first`` the marks of each place that
+    has the segment.  ``turn`` is an expression without nulls that orders the documents.
 
     Windows of one segment differ from each other.  So if an anchor has copies of a single
     segment only, an index has nothing to tell; with ``lone_marks`` such segments get those.
     """
-    repeated = repeated_segments(docs, windows)
+    repeated = repeated_segments(docs.select(F.expr(turn).cast("long").alias("turn"), ROW, "text"), windows)
     distinct = (repeated.groupBy("anchor", "content")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "n")).alias("first"))
+                .agg(F.count("*").alias("copies"), F.min(F.struct("turn", ROW, "at", "n")).alias("first"))
                 .select("anchor", "content", "copies", "first.*"))
 
     def fetch(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         rows, text = flat_rows(batch)
         if not len(rows):
             return None
-        own = {name: rows.field(name) for name in ("anchor", "content", "copies", "at", "n")}
+        own = {name: rows.field(name) for name in ("anchor", "content", "copies", "turn", "at", "n")}
         body = cut(batch.column("text"), text, own["at"].to_numpy(), own["n"].to_numpy().astype(np.int64))
-        return pa.RecordBatch.from_arrays([*own.values(), batch.column("doc_id").take(pa.array(text)),
-                                           pa.array(body, pa.binary())], [*own, "doc_id", "body"])
+        return pa.RecordBatch.from_arrays([*own.values(), batch.column(ROW).take(pa.array(text)),
+                                           pa.array(body, pa.binary())], [*own, ROW, "body"])
 
     several = (repeated.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"))
                .where("a != b").select("anchor"))
     indexed = distinct if lone_marks is None else distinct.join(several, "anchor", "left_semi")
-    wanted = with_lists(docs, indexed, ["anchor", "content", "copies", "at", "n"]).where(F.col(ROWS).isNotNull())
+    wanted = with_lists(docs, indexed, ["anchor", "content", "copies", "turn", "at", "n"]).where(F.col(ROWS).isNotNull())
     bodies = written(map_texts(
-        wanted, fetch, "anchor long, content long, copies long, at long, n byte, doc_id long, body binary"), "segments")
+        wanted, fetch, f"anchor long, content long, copies long, turn long, at long, n byte, {ROW} long, body binary"),
+        "segments")
     shards = 1 + (bodies.agg(F.sum(F.length("body"))).first()[0] or 0) // SHARD_BYTES
 
     def search(rows: pa.Table) -> pa.Table:
         marks = pa.array(index(rows), pa.int64())
-        places = rows.select(["anchor", "content", "doc_id", "at"])
-        return places.rename_columns(["anchor", "content", "first_doc", "first_at"]).append_column("marks", marks)
+        places = rows.select(["anchor", "content", ROW, "at"])
+        return places.rename_columns(["anchor", "content", "first_row", "first_at"]).append_column("marks", marks)
 
     # A stated number of partitions, as shards take long for their size.
     found = (bodies.withColumn("shard", F.pmod(F.hash("anchor"), F.lit(shards)))
              .repartition(min(shards, MOST_PARTITIONS), "shard").groupBy("shard")
-             .applyInArrow(search, "anchor long, content long, first_doc long, first_at long, marks long"))
+             .applyInArrow(search, "anchor long, content long, first_row long, first_at long, marks long"))
     release_shuffles(docs.sparkSession)
     if lone_marks is not None:
         found = found.unionAll(distinct.join(several, "anchor", "left_anti").select(
-            "anchor", "content", "doc_id", "at", lone_marks))
+            "anchor", "content", ROW, "at", lone_marks))
     return (repeated.join(found, ["anchor", "content"])
-            .withColumn("is_first", F.expr("doc_id = first_doc AND at = first_at"))
-            .select("doc_id", "at", place_marks.alias("marks")).where("marks != 0"))
+            .withColumn("is_first", F.expr(f"{ROW} = first_row AND at = first_at"))
+            .select(ROW, "at", place_marks.alias("marks")).where("marks != 0"))
 
 
 def covered_items(batch: pa.RecordBatch, first: np.ndarray, window: int) -> np.ndarray:

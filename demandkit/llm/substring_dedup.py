@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.repeats import Windows, covered_items, marked, with_lists
-from demandkit.llm.tables import map_texts, read
+from demandkit.llm.tables import keyed, map_texts, read
 from demandkit.llm.words import split_words, word_hashes
 
 WINDOW = 35
@@ -163,7 +163,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     at any other place, in the same document or another; no copy is spared.  Windows are
     judged on the input.  A null text has no words.  Words are compared by 64-bit hashes.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = keyed(docs.select(F.col("doc_id").cast("long"), "text"))
     places = marked(docs, WORD_WINDOWS, _cut, repeated_windows, F.col("marks"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:

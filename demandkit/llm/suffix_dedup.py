@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.repeats import Windows, covered_items, marked, with_lists
-from demandkit.llm.tables import map_texts, read
+from demandkit.llm.tables import ROW, keyed, map_texts, read
 from demandkit.llm.words import text_bytes
 
 WINDOW = 100
@@ -116,7 +116,7 @@ def later_windows(rows: pa.Table) -> np.ndarray:
     group = np.cumsum(~same)
     valid = inner[order] < n[segment[order]]
     order, group = order[valid], group[valid]
-    _, doc = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+    doc = np.unique(np.stack([rows[c].to_numpy() for c in ("turn", ROW)], 1), axis=0, return_inverse=True)[1].ravel()
     when = (doc[segment[order]].astype(np.int64) << 40) + rows["at"].to_numpy()[segment[order]] + inner[order]
     edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     earliest = np.repeat(np.minimum.reduceat(when, edges), np.diff(np.append(edges, len(when))))
@@ -142,9 +142,11 @@ BYTE_WINDOWS = Windows(WINDOW, ANCHOR, _items, SLICE_BYTES)
 
 def _with_places(docs: DataFrame) -> DataFrame:
     """``docs`` and, per text, its segments with repeated windows; every later copy of a segment goes whole."""
+    docs = keyed(docs)
     return with_lists(docs, marked(
-        docs.select("doc_id", "text"), BYTE_WINDOWS, _cut, later_windows,
-        F.expr("IF(is_first, marks, shiftrightunsigned(-1L, 64 - int(n)))"), lone_marks=F.lit(0).cast("long")),
+        docs, BYTE_WINDOWS, _cut, later_windows,
+        F.expr("IF(is_first, marks, shiftrightunsigned(-1L, 64 - int(n)))"), lone_marks=F.lit(0).cast("long"),
+        turn=f"coalesce(cast(doc_id AS long), {2**63 - 1})"),
         ["at", "marks"])
 
 
@@ -160,7 +162,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
     A byte goes if a string of ``WINDOW`` bytes over it also starts earlier: in a document
-    with a smaller ``doc_id``, or further left in the same one.  Strings are judged on the
+    with a smaller ``doc_id``, or further left in the same one.  Documents without an id come
+    last, and rows with the same one in the order of the table.  Strings are judged on the
     input.  A null text counts as an empty one.
     """
 

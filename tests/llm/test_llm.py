@@ -100,6 +100,20 @@ def test_near_duplicates_keep_one_row_of_each_also_without_ids(spark):
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (1, c), (None, d), (None, None), (None, "")], key=str)
 
 
+def test_repeats_are_found_in_rows_without_or_with_equal_ids(spark):
+    rng = random.Random(6)
+    passage, *other = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(6))
+    # Made up: a passage in other surroundings each time, in rows without an id and under one id.
+    texts = [(None, f"{other[0]} {passage} x"), (3, f"{passage} {other[1]}"), (3, f"y {other[2]} {passage}"),
+             (4, f"{other[3]} {passage} {other[4]}"), (5, other[4]), (5, other[4])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    words = sorted(bytes(r.kept).decode() for r in substring_dedup.remove_repeats(docs).collect())
+    assert words == sorted([f"{other[0]} x", other[1], f"y {other[2]}", other[3], "", ""])
+    left = [r.text for r in suffix_dedup.cut_repeats(spark, docs, "").collect()]
+    # The bytes next to a passage can be alike by chance and go with it.
+    assert [sum(t.count(p[9:-9]) for t in left) for p in (passage, *other[:5])] == [1] * 6
+
+
 def test_quality_measures(docs):
     got = {r.doc_id: r for r in quality_rules.judge(docs.select("doc_id", "text")).collect()}
     for doc_id, text in enumerate(made_up_texts()):
