@@ -17,6 +17,8 @@ from demandkit.llm.tables import read
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+# Marks around words, which don't count when a word is looked up.
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‹›“”„‘’‚…–—·"
 
 # Very frequent short words of English, French, German and Spanish prose.
 STOP_WORDS = (
@@ -55,6 +57,7 @@ def measured(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words inside three-word windows that occur at least
     twice in the text.  Windows are sorted with their places, so equal ones are
     neighbours: the work grows with the text's length, not with its square.
+    ``n_stop_words`` counts words whatever their case and the punctuation around them.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, f"[{SPACES}]+"), "")
@@ -68,7 +71,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long"),
+        "n_stop_words": F.size(F.filter("_words", lambda w: F.trim(F.lower(w), F.lit(MARKS)).isin(STOP_WORDS))).cast("long"),
         "_windows": F.sort_array(F.arrays_zip(
             *(F.slice("_words", F.lit(k), many).alias(f"w{k}") for k in (1, 2, 3)), places.alias("at")))})
     pairs = F.greatest(F.size("_windows") - 1, F.lit(0))

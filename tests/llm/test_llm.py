@@ -125,6 +125,11 @@ def test_quality_measures(docs):
         assert row.base_failed == (len(w) < 50 or 100 * len(covered) > 50 * len(w))
 
 
+def test_stop_words_count_with_capitals_and_punctuation(spark):
+    docs = spark.createDataFrame([(1, "«De Las, casas (una. \"THE\" they, l'au the-end ...")], "doc_id long, text string")
+    assert quality_rules.judge(docs).first().n_stop_words == 4
+
+
 def test_byte_bpe_equals_the_library_and_decodes(docs):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.default_ranks()
