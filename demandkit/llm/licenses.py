@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -94,25 +95,59 @@ def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[list[tuple[str, n
     return own, known, np.stack([np.isin(known, h) for _, h in own])
 
 
+def least_pairs(n_words: int, coverage: float) -> int:
+    """How many words of a template a copy has at least."""
+    return ceil(coverage * n_words - 1e-9)
+
+
+def reaches(template: list[int], text: list[int]) -> list[int]:
+    """Entry k: how many words from the start of ``text`` hold k words of ``template`` in order.
+
+    One bit per template word tells where the common subsequence can't grow.
+    """
+    where: dict[int, int] = {}
+    for k, word in enumerate(template):
+        where[word] = where.get(word, 0) | 1 << k
+    every = (1 << len(template)) - 1
+    free, out = every, [0]
+    for n, word in enumerate(text, 1):
+        hit = free & where.get(word, 0)
+        free = (free + hit | free - hit) & every
+        if len(template) - free.bit_count() == len(out):
+            out.append(n)
+    return out
+
+
 def passages(text: np.ndarray, template: np.ndarray, coverage: float) -> list[tuple[float, int, int]]:
     """Coverage, first word and last word of each copy of ``template`` in ``text`` (both as word hashes).
 
-    Each occurrence of the template word that is rarest in the text proposes a copy.  The
-    passage around it ends half-way to the next one, so copies keep words of their own.
+    A copy lacks a few template words at most, so of one word more than that it has one.
+    Every occurrence of these words, the rarest in the text, proposes a copy.  It reaches
+    to both sides as far as template words follow, and no further: what lies beyond can't
+    be aligned.  Of copies that overlap, the one with most words stays.
     """
-    rare = min(((int((text == w).sum()), k) for k, w in enumerate(template.tolist()) if w in text), default=None)
-    if rare is None:
-        return []
-    out, slack = [], 2 + len(template) // 5
-    places = np.flatnonzero(text == template[rare[1]]).tolist()
-    for n, at in enumerate(places):
-        low = max(0, at - rare[1] - slack, places[n - 1] + 1 if n else 0)
-        high = min(len(text), at - rare[1] + len(template) + slack, places[n + 1] if n + 1 < len(places) else len(text))
-        pairs = align(template.tolist(), text[low:high].tolist())
+    size, own = len(template), template.tolist()
+    least = least_pairs(size, coverage)
+    longest = int(size / coverage + 1e-9)
+    places = {w: np.flatnonzero(text == w).tolist() for w in set(own)}
+    rare = sorted(range(size), key=lambda k: len(places[own[k]]))[:size - least + 1]
+    found = set()
+    for k, at in {(k, at) for k in rare for at in places[own[k]]}:
+        before = reaches(own[:k][::-1], text[max(0, at - longest + 1):at][::-1].tolist())
+        after = reaches(own[k + 1:], text[at + 1:at + longest].tolist())
+        if len(before) + len(after) - 1 < least:
+            continue
         # The passage must not hold many other words either.
-        if pairs and len(pairs) >= coverage * max(len(template), pairs[-1][1] - pairs[0][1] + 1):
-            out.append((len(pairs) / len(template), low + pairs[0][1], low + pairs[-1][1]))
-    return out
+        ends = [(-(a + b + 1), x + y + 1, at - x) for a, x in enumerate(before) for b, y in enumerate(after)
+                if a + b + 1 >= max(least, least_pairs(x + y + 1, coverage))]
+        found.update(sorted(ends)[:1])
+    out: list[tuple[float, int, int]] = []
+    for _, length, low in sorted(found):
+        high = low + length - 1
+        if all(high < a or low > b for _, a, b in out):
+            pairs = align(own, text[low:high + 1].tolist())
+            out.append((len(pairs) / size, low, high))
+    return sorted(out, key=lambda x: x[1])
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
@@ -135,7 +170,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
         seen = np.zeros((batch.num_rows, len(known)), np.float32)
         seen[owner[hit], place[hit]] = 1
         missing = has.sum(1) - seen @ has.T.astype(np.float32)
-        allowed = np.array([(1 - coverage) * len(h) for _, h in own])
+        allowed = np.array([len(h) - least_pairs(len(h), coverage) for _, h in own])
         ids, found = batch.column("doc_id").to_pylist(), []
         for doc, k in np.argwhere(missing <= allowed):
             text = hashes[words.first[doc]:words.first[doc + 1]]

@@ -172,6 +172,29 @@ def test_every_copy_of_a_licence_is_found(spark):
     assert [(r.doc_id, r.license) for r in found] == [(1, "mit_notice")] * 2
 
 
+def test_licences_next_to_their_own_words_and_with_words_missing_are_found(spark):
+    mit = licenses.TEMPLATES["mit"]
+    # Made up: a word left out of one of two copies, of words that the other copy makes frequent.
+    texts = ["This tool is released under the MIT License. See the License for details.",
+             f"{mit} Some words between. {mit.replace('merge, ', '')}",
+             f"{mit.replace('free of charge, ', '').replace('Software.', 'Program.')} the Software of the charge"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "mit_notice"), (1, "mit"), (1, "mit"), (2, "mit")]
+
+
+def test_allowed_edits_never_hide_a_licence():
+    rng = random.Random(8)
+    for _ in range(300):
+        template = [rng.randrange(30) for _ in range(rng.randint(10, 60))]
+        copy, spare = list(template), len(template) // 10
+        for _ in range(rng.randint(0, spare)):
+            copy[rng.randrange(len(copy))] = 99
+        around = [[rng.choice(template) for _ in range(20)] for _ in range(2)]
+        text = np.array(around[0] + copy + around[1], np.uint64)
+        found = licenses.passages(text, np.array(template, np.uint64), 0.9)
+        assert any(low < 20 + len(copy) and high >= 20 for _, low, high in found)
+
+
 def test_language_and_toxicity_learn_from_small_tables(spark):
     rng = random.Random(3)
     words = {"en": "the of and house tree".split(), "fr": "le les une maison arbre".split()}
