@@ -27,6 +27,7 @@ TEMPLATES = {
     "cc_by_nc_4_notice": "Licensed under CC BY-NC 4.0.",
     "cc_by_4_notice": "Licensed under CC BY 4.0.",
     "cc_by_sa_4_notice": "Licensed under CC BY-SA 4.0.",
+    "all_rights_reserved": "All rights reserved.",
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
@@ -150,14 +151,17 @@ def passages(text: np.ndarray, template: np.ndarray, coverage: float) -> list[tu
     return sorted(out, key=lambda x: x[1])
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, coverage: float = COVERAGE,
+                  further: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``license``, ``coverage``, ``first_word`` and ``last_word`` of every copy of a template.
 
     A text can hold a copy only if it has the share ``coverage`` of the template's distinct
     words (less the words that the template repeats); the others are not aligned.  Words
-    are counted from 0 without punctuation.  Null texts have no licence.
+    are counted from 0 without punctuation.  Null texts have no licence.  ``further`` is a
+    table of more templates (``license``, ``text``).
     """
-    rows = tuple(templates.items())
+    more = [] if further is None else [tuple(r) for r in further.select("license", "text").dropna().collect()]
+    rows = tuple((name, text) for name, text in [*templates.items(), *more] if len(_hashes(text)))
     schema = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("coverage", pa.float64()),
                         ("first_word", pa.int64()), ("last_word", pa.int64())])
 

@@ -195,6 +195,14 @@ def test_allowed_edits_never_hide_a_licence():
         assert any(low < 20 + len(copy) and high >= 20 for _, low, high in found)
 
 
+def test_reserved_rights_and_further_templates_are_found(spark):
+    docs = spark.createDataFrame([(1, "Some prose.\nAll rights reserved."), (2, "Use it as you like, says Ann.")],
+                                 "doc_id long, text string")
+    further = spark.createDataFrame([("free_use", "Use it as you like"), ("none", None)], "license string, text string")
+    found = licenses.find_licenses(docs, further=further).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "all_rights_reserved"), (2, "free_use")]
+
+
 def test_language_and_toxicity_learn_from_small_tables(spark):
     rng = random.Random(3)
     words = {"en": "the of and house tree".split(), "fr": "le les une maison arbre".split()}
