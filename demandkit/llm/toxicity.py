@@ -21,7 +21,7 @@ from demandkit.session import ship_package
 
 PLACES = 1 << 20
 # Labelled documents that the model learns from, at most.
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 16_000
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.0
-    passes: int = 3
+    passes: int = 4
 
     def fit(self, places: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Places and values of the weights that aren't zero, and the bias, from each text's places."""
