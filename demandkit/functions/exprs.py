@@ -61,11 +61,6 @@ def month_label(month: str | Column) -> Column:
     return F.date_format(col(month), "MMM yy")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is zero or null (no ANSI error)."""
-    return F.try_divide(num, den)
-
-
 def ape(actual: Column, forecast: Column) -> Column:
     """Absolute percentage error in percent, null for a zero or null actual."""
     return F.when(actual != 0, F.lit(100.0) * F.abs(actual - forecast) / F.abs(actual))

@@ -8,6 +8,8 @@ series, not from joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,8 +112,43 @@ def tslm(prepared: DataFrame, key: str = KEY, m: int = SEASON, horizon: int = HO
     return out.select(key, "ds", "h", "mean", "variance", *interval_bounds(F.col("mean"), F.col("variance")))
 
 
-def forecast_from_states(states: DataFrame, horizon: int = HORIZON, m: int = SEASON) -> DataFrame:
-    """Point forecasts from stored exponential-smoothing states for h = 1..horizon."""
+def rolling_origin_pairs(prepared: DataFrame, key: str = KEY, m: int = SEASON, first: int = 4, weeks: int = 4,
+                         min_dates: int = 56) -> DataFrame:
+    """Forecasts of seasonal naive and the regression from many past dates, beside what came.
+
+    Origins lie whole weeks before the last date: ``first`` weeks and more, as long as
+    ``min_dates`` dates remain.  A day serves one origin, the next at or after it.  What the
+    regression needs from all days up to there are running sums per weekday, so one pass
+    over the series gives every fit.  Returns ``series, model, h, actual, mean``.
+    """
+    whole, weekday = Window.partitionBy(key), Window.partitionBy(key, "_r").orderBy("ds")
+    running = weekday.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    back = F.datediff(F.max("ds").over(whole), "ds")
+    days = prepared.withColumns({
+        "_t": (F.datediff("ds", F.min("ds").over(whole)) + 1).cast("double"),
+        "_k": F.floor(back / m), "_r": F.pmod(back, F.lit(m)),
+    })
+    sums = days.withColumns({
+        "_tbar": F.avg("_t").over(running), "_ybar": F.avg("y").over(running),
+        "_sxx": F.regr_sxx("y", "_t").over(running), "_sxy": F.regr_sxy("y", "_t").over(running),
+        "_next": F.array(*[F.lead("y", j).over(weekday) for j in range(1, weeks + 1)]),
+    }).where((F.col("_k") >= first) & (F.col("_t") + F.col("_r") >= min_dates))
+    origin = Window.partitionBy(key, "_k")
+    slope = F.sum("_sxy").over(origin) / F.sum("_sxx").over(origin)
+    ahead = sums.withColumn("_b", slope).select("*", F.posexplode("_next").alias("_j", "actual"))
+    days_on = m * (F.col("_j") + 1)
+    line = F.col("_ybar") + F.col("_b") * (F.col("_t") + days_on - F.col("_tbar"))
+    models = F.array(F.struct(F.lit("snaive").alias("model"), F.col("y").alias("mean")),
+                     F.struct(F.lit("tslm").alias("model"), line.alias("mean")))
+    return ahead.select(key, (days_on - F.col("_r")).cast("int").alias("h"), "actual", F.inline(models))
+
+
+def forecast_from_states(states: DataFrame, horizon: int = HORIZON, m: int = SEASON,
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Point forecasts from stored exponential-smoothing states for h = 1..horizon.
+
+    The states' columns named in ``keep`` stay beside them.
+    """
     ok = states.where(F.col("status") == "ok")
     rows = ok.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     h = F.col("h")
@@ -127,4 +164,4 @@ def forecast_from_states(states: DataFrame, horizon: int = HORIZON, m: int = SEA
             .when(model == "hw_multiplicative", (level + h * slope) * s)
             .when(model == "hw_damped", (level + phi_h * slope) * s))
     return rows.select("series_id", "model", h.cast("int").alias("h"),
-                       F.date_add("fit_end", h).alias("ds"), mean.alias("mean"))
+                       F.date_add("fit_end", h).alias("ds"), mean.alias("mean"), *keep)

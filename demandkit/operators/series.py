@@ -278,16 +278,6 @@ def filter_since(df: DataFrame, start: str, column: str = "ds") -> DataFrame:
     return df.where(F.col(column) >= F.lit(start).cast("date"))
 
 
-def filter_period(df: DataFrame, start: str, end: str, column: str = "ds") -> DataFrame:
-    """Keep rows in the half-open date range [start, end)."""
-    return df.where((F.col(column) >= F.lit(start).cast("date")) & (F.col(column) < F.lit(end).cast("date")))
-
-
-def remove_flagged(df: DataFrame, flagged: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows whose (keys..., ds) appear in ``flagged``; never joins on a double."""
-    return df.join(flagged.select(*keys, "ds").distinct(), [*keys, "ds"], "left_anti")
-
-
 def rekey_check(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per new key set: rows, distinct dates and repeated dates (0 when the keys identify a series)."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ds").alias("n_dates"))

@@ -187,6 +187,16 @@ def _forecasts(spark, d):
     return tables.forecast_rows(spark, d).dropDuplicates([KEY, "model", "rep", "h"])
 
 
+def direct_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored forecasts of models fitted on the series themselves."""
+    return _forecasts(spark, tables_dir).where(F.col("rep").isNull())
+
+
+def replicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored forecasts of models fitted on bootstrap replicates."""
+    return _forecasts(spark, tables_dir).where(F.col("rep").isNotNull())
+
+
 def prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.prediction_intervals(tables.forecast_rows(spark, tables_dir))
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandkit.operators import decompose, ets, evaluate, forecast, series
+from demandkit.operators import decompose, ets, evaluate, forecast, loess, series
 from demandkit.operators.bootstrap import block_bootstrap
-from demandkit.session import run_path
+from demandkit.session import run_path, written
 from demandkit.sources import tables
 
 KEY = "series_id"
@@ -106,31 +106,30 @@ def split_last(prepared: DataFrame, horizon: int = HORIZON, key: str = KEY):
     return fit, held
 
 
-def bagged_forecast(spark: SparkSession, tables_dir: str, times: int = 100, block: int = 28,
-                    seed: int = 2022, floor: float = 1e-3) -> DataFrame:
-    """Bagged damped multiplicative forecast of each series' last 28 days.
+def bagged_damped(earlier: DataFrame, times: int = 100, block: int = 28, seed: int = 2022) -> DataFrame:
+    """Average of damped multiplicative forecasts over ``times`` replicates of each regular series.
 
-    STL (default windows) decomposes the fit window; the remainder is
-    block-resampled into ``times`` replicates, raised to ``floor`` so the
-    multiplicative model can fit; each replicate is fitted and forecast, and
-    the successful forecasts are averaged per date.
+    Series are decomposed and resampled on the log scale, so every replicate is positive
+    and none is clipped.  Series shorter than one block, or with a value that isn't
+    positive, get no rows.
     """
-    prepared = _prepared(spark, tables_dir)
-    fit, held = split_last(prepared)
-    comps = decompose.decompose(fit, method="stl").where(F.col("trend").isNotNull())
-    comp_path = run_path(spark, "bagging_components")
-    comps.write.parquet(comp_path)
-    reps = block_bootstrap(series.by_series(spark.read.parquet(comp_path)), times=times, block=block,
-                           seed=seed, floor=floor)
-    rep_path = run_path(spark, "bagging_replicates")
-    reps.write.parquet(rep_path)
-    fc = replicate_models(spark.read.parquet(rep_path))
-    fc_path = run_path(spark, "bagging_replicate_forecasts")
-    fc.write.parquet(fc_path)
-    bagged = evaluate.bagged_mean(spark.read.parquet(fc_path).where(F.col("status") == "ok"))
-    point = evaluate.point_forecast_table(bagged)
+    low = earlier.groupBy(KEY).agg(F.min("y").alias("low")).where(F.col("low") > 0)
+    logs = earlier.join(low, KEY, "left_semi").withColumn("y", F.ln("y"))
+    parts = written(loess.stl(logs), "bagging_components")
+    replicates = written(block_bootstrap(series.by_series(parts), times=times, block=block, seed=seed)
+                         .withColumn("y", F.exp("y")), "bagging_replicates")
+    if not series.rekey_check(replicates, [KEY, "rep"]).where(F.col("n_repeated") > 0).isEmpty():
+        raise ValueError("series, replicate and date don't identify the replicate rows")
+    forecasts = written(replicate_models(replicates), "bagging_replicate_forecasts")
+    return evaluate.bagged_mean(forecasts.where(F.col("status") == "ok"))
+
+
+def bagged_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bagged damped multiplicative forecast of each series' last 28 days, beside what came."""
+    fit, held = split_last(_prepared(spark, tables_dir))
+    bagged = written(bagged_damped(fit), "bagged_forecasts")
     actual = held.select(KEY, "ds", F.col("y").alias("actual"))
-    return (point.join(bagged.select(KEY, "ds", "n_reps"), [KEY, "ds"])
+    return (evaluate.point_forecast_table(bagged).join(bagged.select(KEY, "ds", "n_reps"), [KEY, "ds"])
             .join(actual, [KEY, "ds"], "left"))
 
 

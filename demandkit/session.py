@@ -7,7 +7,7 @@ import os
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[int] = set()
 
@@ -58,6 +58,13 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/demandkit_runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table under the shared folder and read it back, which cuts its lineage."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``demandkit`` importable in Python workers (pandas UDFs pickle by module).
 
