@@ -10,6 +10,7 @@ Texts are compared in lower case with each run of white space as one space.
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -18,14 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.llm.tables import map_texts, read
+from demandkit.llm.tables import ROW, keyed, map_texts, read, written
 
-# Edits allowed per character of an item, and the shortest item worth searching.
-EDIT_SHARE, LEAST_CHARS = 0.06, 30
+# Edits allowed per character of an item.  Items of fewer characters must occur as they are, as whole words.
+EDIT_SHARE, SHORT_CHARS = 0.06, 30
+# With fewer words, an item is an everyday phrase.
+LEAST_WORDS = 3
 # Items that one pass over the documents searches; more take further passes.
 BLOCK_ITEMS = 20_000
 
 
+# What may stand next to a whole word.
+EDGES = string.whitespace + string.punctuation + "¡¿«»‹›“”„‘’‚…–—"
+
+
 def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
@@ -70,7 +77,7 @@ class ItemSearch:
         self.pieces.make_automaton()
 
     def budget(self, item: str) -> int:
-        return math.floor(len(item) * self.edit_share)
+        return math.floor(len(item) * self.edit_share) if len(item) >= SHORT_CHARS else 0
 
     def find(self, text: str) -> dict[int, tuple[int, int]]:
         """Per item found: its number of edits and the end of the passage (the best, then the first)."""
@@ -88,6 +95,8 @@ class ItemSearch:
                 spare = self.budget(item)
                 if found.get(item_id, (1, 0))[0] == 0 or start <= done.get(k, -1):
                     continue
+                if len(item) < SHORT_CHARS and (text[max(0, start - 1):start] + text[last + 1:last + 2]).strip(EDGES):
+                    continue
                 low = max(0, start - spare)
                 edits, end = best_match(item, text[low:start + len(item) + spare])
                 if edits <= spare:
@@ -99,18 +108,18 @@ class ItemSearch:
 def find_items(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_edits`` and ``end_char`` of every item found in a document.
 
-    Items whose plain text is null or shorter than ``LEAST_CHARS`` can't tell a leak and
-    are left out.  Items go to the tasks in blocks of bounded size, each a pass over the
-    documents.  ``end_char`` counts in the plain text.
+    Items of fewer than ``LEAST_WORDS`` words, or null, can't tell a leak and are left out.
+    Items go to the tasks in blocks of bounded size, one after the other, each a pass over
+    the documents.  ``end_char`` counts in the plain text.
     """
     spark = docs.sparkSession
-    items = items.where(F.length("text") >= LEAST_CHARS).select("item_id", "text").dropDuplicates()
+    items = items.where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_WORDS).select("item_id", "text").dropDuplicates()
     blocks = max(1, math.ceil(items.count() / BLOCK_ITEMS))
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         texts = [(r.item_id, plain(r.text)) for r in own]
-        shared = spark.sparkContext.broadcast(ItemSearch([x for x in texts if len(x[1]) >= LEAST_CHARS], edit_share))
+        shared = spark.sparkContext.broadcast(ItemSearch(texts, edit_share))
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = [(doc_id, item_id, *hit) for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))
@@ -120,7 +129,9 @@ def find_items(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE
 
         return map_texts(docs.select("doc_id", "text"), work, "doc_id long, item_id long, n_edits long, end_char long")
 
-    return reduce(DataFrame.unionAll, map(search, range(blocks)))
+    if blocks == 1:
+        return search(0)
+    return reduce(DataFrame.unionAll, [written(search(block), "found_items") for block in range(blocks)])
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +139,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_items(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
+def leaking_rows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``ROW`` of every row of ``docs``, which has it, that holds an item."""
+    found = find_items(docs.select(F.col(ROW).alias("doc_id"), "text"), items)
+    return written(found.select(F.col("doc_id").alias(ROW)).distinct(), "leaking_rows")
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without any benchmark item; those without an id can't be told apart and stay."""
-    leaks = find_items(docs, read(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents without any benchmark item.  Rows are judged by themselves, also if they share an id or have none."""
+    rows = keyed(docs)
+    return rows.join(leaking_rows(rows, read(spark, tables_dir, "benchmark")), ROW, "left_anti").select(docs.columns)

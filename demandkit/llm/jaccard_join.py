@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm.components import components
+from demandkit.llm.decontamination import leaking_rows
 from demandkit.llm.tables import ROW, keyed, map_texts, read, written
 from demandkit.llm.words import gram_hashes, mix, split_words, word_hashes
 
@@ -123,11 +124,12 @@ def region_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
     return out
 
 
-def near_copies(docs: DataFrame, like: Likeness) -> DataFrame:
+def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None) -> DataFrame:
     """``ROW``, ``doc_id``, ``n`` (n-grams) and ``first`` of every row of ``docs``, which has ``ROW``.
 
     ``first`` is the row that stands for all that links lead to: the one with the smallest
-    ``doc_id``, and rows without an id come last.  It is null for texts without n-grams.
+    ``doc_id``, and rows without an id come last.  Rows of ``last`` (``ROW``) stand for
+    others only among themselves.  It is null for texts without n-grams.
     """
     docs = docs.select(ROW, F.col("doc_id").cast("long"), "text")
 
@@ -145,8 +147,10 @@ def near_copies(docs: DataFrame, like: Likeness) -> DataFrame:
     # Equal sets have equal sums of hashes; one row stands for all of them.
     described = map_texts(docs, describe, f"{ROW} long, doc_id long, n long, key long, check long, some array<long>")
     texts = written(described, "gram_sets")
-    same = (texts.where("n > 0").groupBy("key", "check", "n")
-            .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first"))
+    ranked = texts.withColumn("late", F.lit(False)) if last is None else \
+        texts.join(last.withColumn("late", F.lit(True)), ROW, "left").fillna(False, "late")
+    same = (ranked.where("n > 0").groupBy("key", "check", "n")
+            .agg(F.min(F.struct("late", F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first"))
             .withColumn("leader", F.col("first")[ROW]))
 
     # An n-gram in one set only can't be shared.  With more of those than links allow, a set has no partner.
@@ -177,8 +181,8 @@ def near_copies(docs: DataFrame, like: Likeness) -> DataFrame:
     # rarest come first: so those of one set only use up places, and frequent ones hardly matter.
     grams = sets.select(ROW, F.explode("even").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("k")).where("k > 1")
-    ranked = grams.join(shared, "gram").groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("k", "gram"))).alias("shared"))
-    begun = (sets.select(ROW, "need", "odd", F.size("even").alias("n_even")).join(ranked, ROW, "left")
+    rarest = grams.join(shared, "gram").groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("k", "gram"))).alias("shared"))
+    begun = (sets.select(ROW, "need", "odd", F.size("even").alias("n_even")).join(rarest, ROW, "left")
              .withColumn("shared", F.coalesce("shared", F.array().cast("array<struct<k:bigint,gram:bigint>>")))
              .withColumn("places", F.expr("need - (n_even - size(shared))")).where("places > 0"))
     firsts = written(begun.select(ROW, F.explode(F.concat(
@@ -226,7 +230,12 @@ def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without near duplicates, and of each group one row: that with the smallest id."""
+    """The documents without near duplicates, and of each group one row: that with the smallest id.
+
+    A row that holds a benchmark item is kept only if all of its group do.  Such rows are
+    to be dropped, and must not take the group with them.
+    """
     rows = keyed(docs)
-    kept = near_copies(rows, Likeness()).where(f"first IS NULL OR first.{ROW} = {ROW}").select(ROW)
+    leaking = leaking_rows(rows, read(spark, tables_dir, "benchmark"))
+    kept = near_copies(rows, Likeness(), leaking).where(f"first IS NULL OR first.{ROW} = {ROW}").select(ROW)
     return rows.join(kept, ROW, "left_semi").select(docs.columns)

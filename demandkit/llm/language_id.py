@@ -13,10 +13,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandkit.llm.tables import bounded_sample, held_out, map_texts, read
+from demandkit.llm.tables import held_out, map_texts, read
 from demandkit.llm.words import WordMemory, split_words, word_hashes
 
 LONGEST_GRAM = 5
@@ -73,19 +73,41 @@ class LanguageModel:
         return names, np.where(letters, share, 0.0)
 
 
+def even_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` documents at most, the same number of each ``lang`` where there are enough.
+
+    They are taken by a hash of ``doc_id``, so that a rerun takes the same ones.
+    """
+    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not counts:
+        return docs
+    each = max(1, rows // len(counts))
+    steps = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, each * 1_000_000 // max(n, each))))
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < steps[F.col("lang")])
+
+
 def _log_frequencies(counts: DataFrame, kept: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """Log frequencies of the ``kept`` most frequent items of ``lang``, ``item``, ``n``."""
-    wide = counts.groupBy("item").pivot("lang", languages).agg(F.sum("n")).na.fill(0)
-    total = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
-    rows = wide.orderBy(total.desc(), "item").limit(kept).collect()
-    n = np.array([[r[x] for x in languages] for r in rows], float).reshape(len(rows), len(languages)) + 0.5
-    logs = np.log(n / n.sum(0)) if len(rows) else n
-    return {r["item"]: own for r, own in zip(rows, logs)}
+    """Log frequencies in each language of the items of ``lang``, ``item``, ``n`` that are frequent in any.
+
+    Each language names as many, ``kept`` in all.
+    """
+    if not languages:
+        return {}
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
+    top = counts.select("item", place.alias("place")).where(F.col("place") <= kept // len(languages)).select("item").distinct()
+    number, table = {lang: k for k, lang in enumerate(languages)}, {}
+    for r in counts.join(top, "item", "left_semi").collect():
+        table.setdefault(r["item"], np.full(len(languages), 0.5))[number[r["lang"]]] += r["n"]
+    total = sum(table.values())
+    return {item: np.log(own / total) for item, own in table.items()}
 
 
 def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most about ``sample_rows`` documents; nulls teach nothing."""
-    sample = bounded_sample(docs.where("text IS NOT NULL AND lang IS NOT NULL"), sample_rows)
+    """Learn from ``text`` and ``lang`` of at most about ``sample_rows`` documents; nulls teach nothing.
+
+    Without any labelled text the model knows no language, and answers ``und``.
+    """
+    sample = even_sample(docs.where("text IS NOT NULL AND lang IS NOT NULL"), sample_rows)
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("item"))
              .groupBy("lang", "item").agg(F.count("*").alias("n")).persist())
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())
@@ -94,9 +116,11 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         F.when(F.length(padded) >= size, F.transform(F.sequence(F.lit(1), F.length(padded) - (size - 1)),
                                                      lambda k, size=size: F.substring(padded, k, F.lit(size))))
         .otherwise(F.array().cast("array<string>")) for size in range(1, LONGEST_GRAM + 1))))).alias("item"))
+    grams = grams.groupBy("lang", "item").agg(F.sum("n").alias("n")).persist()
     model = LanguageModel(languages, _log_frequencies(words.where("n > 1"), KEPT_WORDS, languages),
                           _log_frequencies(grams, KEPT_GRAMS, languages))
     words.unpersist()
+    grams.unpersist()
     return model
 
 

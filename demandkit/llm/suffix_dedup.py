@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit.llm.decontamination import leaking_rows
 from demandkit.llm.repeats import Windows, covered_items, marked, with_lists
 from demandkit.llm.tables import ROW, keyed, map_texts, read
 from demandkit.llm.words import text_bytes
@@ -20,6 +21,8 @@ from demandkit.llm.words import text_bytes
 WINDOW = 100
 ANCHOR = 37
 SLICE_BYTES = 1_500_000
+# Column for rows whose strings are spared last; unlikely among a table's own.
+LATE = "_late"
 
 
 def _chunks(text: np.ndarray, depth: int) -> list[np.ndarray]:
@@ -141,12 +144,16 @@ BYTE_WINDOWS = Windows(WINDOW, ANCHOR, _items, SLICE_BYTES)
 
 
 def _with_places(docs: DataFrame) -> DataFrame:
-    """``docs`` and, per text, its segments with repeated windows; every later copy of a segment goes whole."""
-    docs = keyed(docs)
+    """``docs``, which has ``ROW``, and per text its segments with repeated windows.
+
+    Every later copy of a segment goes whole.  Rows without an id come last, and so do those
+    that ``LATE`` marks.
+    """
+    late = LATE if LATE in docs.columns else "false"
     return with_lists(docs, marked(
         docs, BYTE_WINDOWS, _cut, later_windows,
         F.expr("IF(is_first, marks, shiftrightunsigned(-1L, 64 - int(n)))"), lone_marks=F.lit(0).cast("long"),
-        turn=f"coalesce(cast(doc_id AS long), {2**63 - 1})"),
+        turn=f"IF({late} OR doc_id IS NULL, {2**63 - 1}, cast(doc_id AS long))"),
         ["at", "marks"])
 
 
@@ -178,7 +185,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(np.diff(texts)), pa.array(total(gone)),
              pa.array(total(begins))], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return map_texts(_with_places(docs.select(F.col("doc_id").cast("long"), "text")), work,
+    return map_texts(_with_places(keyed(docs.select(F.col("doc_id").cast("long"), "text"))), work,
                      "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
@@ -191,17 +198,21 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without the repeated strings in their texts; documents of which nothing is left go.
 
-    A character that loses some of its bytes goes whole.  ``n_chars`` follows the text.
+    A character that loses some of its bytes goes whole.  ``n_chars`` follows the text.  Of
+    equal strings, one in a document without benchmark items is spared if there is any, as
+    the others are to be dropped.
     """
-
     names = docs.columns
+    rows = keyed(docs)
+    leaking = leaking_rows(rows, read(spark, tables_dir, "benchmark"))
+    ranked = rows.join(leaking.withColumn(LATE, F.lit(True)), ROW, "left").fillna(False, LATE)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [x.decode("utf-8", "ignore") for x in _remaining(batch)[0]]
         columns = {name: batch.column(name) for name in names} | {"text": pa.array(texts, pa.string())}
         return pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    left = map_texts(_with_places(docs), work, docs.schema).where("trim(text) != ''")
+    left = map_texts(_with_places(ranked), work, docs.schema).where("trim(text) != ''")
     if "n_chars" not in names:
         return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -41,6 +41,14 @@ def empty(docs):
     return docs.limit(0)
 
 
+@pytest.fixture(scope="module")
+def no_items(spark, tmp_path_factory):
+    """Folder with a benchmark table without rows."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
 def sha(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
@@ -90,17 +98,17 @@ def test_jaccard_join_equals_comparing_all_pairs(docs, empty):
     assert jaccard_join.near_duplicates(empty, like).count() == 0
 
 
-def test_near_duplicates_keep_one_row_of_each_also_without_ids(spark):
+def test_near_duplicates_keep_one_row_of_each_also_without_ids(spark, no_items):
     rng = random.Random(5)
     a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(4))
     # Made up: copies under one id, near copies with and without an id, two texts of one id, and texts without an id.
     rows = [(1, a), (1, a), (2, b), (None, b + " end"), (1, c), (None, d), (None, None), (None, c + " end"), (None, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    kept = [tuple(r) for r in jaccard_join.keep_one_of_each(spark, docs, "").collect()]
+    kept = [tuple(r) for r in jaccard_join.keep_one_of_each(spark, docs, no_items).collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (1, c), (None, d), (None, None), (None, "")], key=str)
 
 
-def test_repeats_are_found_in_rows_without_or_with_equal_ids(spark):
+def test_repeats_are_found_in_rows_without_or_with_equal_ids(spark, no_items):
     rng = random.Random(6)
     passage, *other = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(6))
     # Made up: a passage in other surroundings each time, in rows without an id and under one id.
@@ -109,7 +117,7 @@ def test_repeats_are_found_in_rows_without_or_with_equal_ids(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
     words = sorted(bytes(r.kept).decode() for r in substring_dedup.remove_repeats(docs).collect())
     assert words == sorted([f"{other[0]} x", other[1], f"y {other[2]}", other[3], "", ""])
-    left = [r.text for r in suffix_dedup.cut_repeats(spark, docs, "").collect()]
+    left = [r.text for r in suffix_dedup.cut_repeats(spark, docs, no_items).collect()]
     # The bytes next to a passage can be alike by chance and go with it.
     assert [sum(t.count(p[9:-9]) for t in left) for p in (passage, *other[:5])] == [1] * 6
 
