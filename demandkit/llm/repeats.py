@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from demandkit.llm.tables import ROW, SLICE_BYTES, map_texts, release_shuffles, written
 from demandkit.llm.words import gram_hashes
@@ -84,11 +83,17 @@ def repeated_segments(docs: DataFrame, windows: Windows) -> DataFrame:
              *(batch.column(c).take(pa.array(text)) for c in ("turn", ROW)), pa.array(at), pa.array(n.astype(np.int8))],
             ["anchor", "content", "turn", ROW, "at", "n"])
 
-    # One exchange of small rows finds the anchors that occur again.
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        anchors, n = np.unique(windows.segments(batch.column("text"))[0], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "k"])
+
+    # Texts are read twice: counts add up before they are dealt out, and Spark can split the join.  So an
+    # anchor that a third of all texts have doesn't meet in one task.
+    again = written(map_texts(docs, count, "anchor long, k long", limit=windows.slice_bytes)
+                    .groupBy("anchor").agg(F.sum("k").alias("k")).where("k > 1").select("anchor"), "repeated_anchors")
     found = map_texts(docs, work, f"anchor long, content long, turn long, {ROW} long, at long, n byte",
                       limit=windows.slice_bytes)
-    again = found.withColumn("k", F.count("*").over(Window.partitionBy("anchor"))).where("k > 1").drop("k")
-    return written(again, "repeated_segments")
+    return written(found.join(again, "anchor", "left_semi"), "repeated_segments")
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
