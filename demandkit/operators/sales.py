@@ -7,7 +7,7 @@ the parent product code and count one order per product, date and invoice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import MONEY, code_length, product_code, revenue, sale_date
@@ -115,3 +115,24 @@ def daily_product_units(sales: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").alias("quantity"),
                  F.sum("revenue").cast(MONEY).alias("revenue"),
                  F.count(F.lit(1)).alias("n_lines")))
+
+
+def take_cancelled(lines: DataFrame) -> DataFrame:
+    """Sales of every customer and code with a cancellation, and the units ``cancelled`` of each.
+
+    A cancellation takes its units from the latest earlier sales that have any left, as
+    from a stack.  So with the running balance of units, which never falls below zero, a
+    sale keeps what lies under the lowest balance that follows it.
+    """
+    keys = ["customer_id", "stock_code"]
+    cancels = (F.col("quantity") < 0) & F.col("invoice_no").startswith("C")
+    order = Window.partitionBy(*keys).orderBy(
+        "invoice_ts", cancels, "invoice_no", "unit_price", "country", "quantity")
+    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = lines.where(F.col("customer_id").isNotNull() & ((F.col("quantity") > 0) | cancels))
+    matched = rows.join(rows.where(cancels).select(*keys).distinct(), keys, "left_semi")
+    balance = F.col("_sum") - F.least(F.lit(0), F.min("_sum").over(before))
+    left = F.greatest(F.lit(0), F.min("_balance").over(after) - (F.col("_balance") - F.col("quantity")))
+    return (matched.withColumn("_sum", F.sum("quantity").over(before)).withColumn("_balance", balance)
+            .withColumn("cancelled", F.col("quantity") - left).where(F.col("quantity") > 0).drop("_sum", "_balance"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandkit.operators import ets, evaluate, forecast, loess, refit, series, states
+from demandkit.operators import cluster, ets, evaluate, forecast, loess, refit, series, states
 from demandkit.plans import demand
 from demandkit.plans.modelling import ETS_FORMS, all_model_forecasts, bagged_damped, split_last
 from demandkit.session import written
@@ -167,3 +167,9 @@ def remove_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decomposed series without their outlying days, so that a later gap filling treats these as missing."""
     flagged = series.fence_flags(series.by_series(tables.series_components(spark, tables_dir)), "remainder")
     return flagged.where(~F.col("is_outlier")).select(KEY, "ds", "y", "trend", "season", "remainder")
+
+
+def series_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Groups of decomposed series that behave alike, so that each can be given models of its own."""
+    columns = ["trend_strength", "seasonal_strength", "e_acf1", "e_acf10"]
+    return cluster.clusters(demand.stl_features(spark, tables_dir), columns, k)

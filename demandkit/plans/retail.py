@@ -9,6 +9,7 @@ from demandkit.functions.exprs import to_number
 from demandkit.operators import profile, ranking, sales
 from demandkit.operators.stats import approx_quantiles as _approx_q
 from demandkit.operators.stats import to_long_values
+from demandkit.session import written
 from demandkit.sources import tables
 
 LINE_COLUMNS = [f.name for f in tables.INVOICE_LINES.fields]
@@ -121,7 +122,8 @@ def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    by_country = revenue_by_country(spark, tables_dir).select("country", "revenue")
+    """The ten markets with the most revenue, ranked, ties kept.  The lines are added up once, into a small table."""
+    by_country = written(revenue_by_country(spark, tables_dir).select("country", "revenue"), "revenue_by_country")
     kept = ranking.top_k_with_ties(by_country, "revenue", 10)
     return ranking.rank_desc(kept, "revenue").select("country", "revenue", "rank")
 
@@ -134,6 +136,16 @@ def invoice_product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.invoice_product_rollup(_home_sales(spark, tables_dir))
 
 
+def net_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per product and day that were delivered in the end: cancelled units go off the sales they belong to."""
+    keys = ["product_code", "ds"]
+    sold = _home_sales(spark, tables_dir).groupBy(*keys).agg(F.sum("quantity").alias("quantity"))
+    taken = sales.valid_sales(sales.take_cancelled(_lines(spark, tables_dir)), _excl(spark, tables_dir))
+    cancelled = taken.groupBy(*keys).agg(F.sum("cancelled").alias("cancelled"))
+    both = sold.join(cancelled, keys, "left").fillna(0, "cancelled")
+    return both.select(*keys, "quantity", "cancelled", (F.col("quantity") - F.col("cancelled")).alias("net"))
+
+
 def daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.daily_units(_home_sales(spark, tables_dir))
 

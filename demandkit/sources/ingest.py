@@ -1,9 +1,8 @@
 """Batch ingest: raw lines into a curated table and a quarantine table,
 and uploaded workbooks into the raw lines table.
 
-Each run writes fresh output folders under the shared folder, so runs never
-replace each other's tables; running it again over the same input gives the
-same rows.
+Each input has tables of its own under the shared folder.  A run replaces what the run
+before it wrote, and readers see the old rows until the new ones are complete.
 """
 
 from __future__ import annotations
@@ -12,45 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.operators.sales import tag_issues
-from demandkit.session import run_path
+from demandkit.session import stable_name, table_path, written
 from demandkit.sources import tables, workbooks
+from demandkit.streaming.sink import ReplacedTable
 
 CURATED_COLUMNS = [f.name for f in tables.INVOICE_LINES.fields] + ["ds", "product_code", "revenue", "issue"]
 
 
-def publish_lines(tagged: DataFrame, curated_path: str, quarantine_path: str) -> None:
-    """Write clean rows partitioned by ``ds`` and rows with an issue to quarantine.
+def publish_lines(tagged: DataFrame, path: str) -> ReplacedTable:
+    """Write all lines once, into a folder ``state=curated`` and one ``state=quarantine``, each by date.
 
-    Rows are range-partitioned on (ds, ingest_ts) first, so one busy day is
-    split over several tasks and each task writes few day folders.
+    Lines of one day lie together in few files, and a busy day is split.
     """
-    spark = tagged.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clean = tagged.where(F.col("issue").isNull())
-    (clean.repartitionByRange(n, "ds", "ingest_ts").write
-     .partitionBy("ds").parquet(curated_path))
-    tagged.where(F.col("issue").isNotNull()).write.parquet(quarantine_path)
+    rows = tagged.select(*CURATED_COLUMNS, F.when(F.col("issue").isNull(), "curated").otherwise("quarantine").alias("state"))
+    table = ReplacedTable(tagged.sparkSession, path, rows.schema)
+    table.replace(rows.hint("rebalance", "state", "ds"), "state", "ds")
+    return table
 
 
 def ingest_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tag each raw line's first issue, publish curated and quarantine tables, return all rows."""
+    """Tag each raw line's first issue, publish curated and quarantined lines, return all rows."""
     lines = tables.invoice_lines(spark, tables_dir)
     tagged = tag_issues(lines, tables.invoice_exclusions(spark, tables_dir))
-    curated_path = run_path(spark, "curated_invoice_lines")
-    quarantine_path = run_path(spark, "quarantined_invoice_lines")
-    publish_lines(tagged, curated_path, quarantine_path)
-    curated = spark.read.parquet(curated_path).withColumn("issue", F.lit(None).cast("string"))
-    quarantined = spark.read.parquet(quarantine_path)
-    return curated.select(*CURATED_COLUMNS).unionByName(quarantined.select(*CURATED_COLUMNS))
+    name = stable_name("ingest_invoice_lines", tables_dir)
+    return publish_lines(tagged, table_path(spark, f"published_invoice_lines_{name}")).read().select(*CURATED_COLUMNS)
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode every uploaded workbook; write raw line rows and a quarantine list."""
-    files = tables.workbook_files(spark, tables_dir)
-    decoded_path = run_path(spark, "workbook_decoded")
-    workbooks.decode_workbooks(files).write.parquet(decoded_path)
-    rows, quarantine = workbooks.split_decoded(spark.read.parquet(decoded_path))
-    rows_path = run_path(spark, "workbook_lines")
-    rows.write.parquet(rows_path)
-    quarantine.write.parquet(run_path(spark, "workbook_quarantine"))
-    return spark.read.parquet(rows_path)
+    """Decode every uploaded workbook; write the raw lines table and a quarantine list."""
+    decoded = written(workbooks.decode_workbooks(tables.workbook_files(spark, tables_dir)), "workbook_decoded")
+    rows, quarantine = workbooks.split_decoded(decoded)
+    name = stable_name("ingest_workbooks", tables_dir)
+    ReplacedTable(spark, table_path(spark, f"workbook_quarantine_{name}"), quarantine.schema).replace(quarantine)
+    return ReplacedTable(spark, table_path(spark, f"workbook_lines_{name}"), rows.schema).replace(rows)

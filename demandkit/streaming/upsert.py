@@ -1,70 +1,67 @@
 """Day-by-day keyed merges of arriving invoice lines into daily product units.
 
 Lines are grouped into batches by the calendar date they arrived.  The valid sales of
-all days that aren't merged yet are first aggregated in one job, into a table with a
-folder per arrival day, so each merge reads only its own small batches.  They are
-applied in date order: a daily run merges its one batch, and a backlog is caught up a
-month of batches at a time, which gives the same rows as one by one.  The target's
-commits are the batch log: a batch in it is skipped, and after a stop the next run goes
-on with the first one that isn't.
+all days that aren't merged yet are first aggregated in one job, into a folder per
+arrival day.  Each batch is then merged by itself, in date order.  The target's commits
+are the batch log: a batch in it is skipped, and after a stop the next run goes on with
+the first one that isn't.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import MONEY
 from demandkit.operators.sales import valid_sales
-from demandkit.session import run_path, stable_name, table_path
+from demandkit.session import stable_name, table_path
 from demandkit.sources import tables
-from demandkit.streaming.sink import DatedTable, adding
+from demandkit.streaming.sink import AddedTable
 
 KEYS = ["product_code", "ds"]
 SUMS = ["quantity", "revenue", "n_lines"]
-# Arrival days that one merge takes of a backlog.
-DAYS_PER_MERGE = 31
-BATCH = f"product_code string, ds date, quantity bigint, revenue {MONEY}, n_lines bigint"
+UNITS = f"product_code string, ds date, quantity bigint, revenue {MONEY}, n_lines bigint, last_batch date"
+
 
+def daily_units_table(spark: SparkSession, path: str) -> AddedTable:
+    return AddedTable(spark, path, UNITS, KEYS, SUMS, "last_batch")
 
-def daily_units_table(spark: SparkSession, path: str) -> DatedTable:
-    return DatedTable(spark, path, f"{BATCH}, last_batch date")
 
+def stage_batches(target: AddedTable, lines: DataFrame, exclusions: DataFrame, today: dt.date | None = None) -> dict[str, str]:
+    """Aggregate valid sales per arrival date, product and sale date; return each new batch's folder.
 
-def stage_batches(lines: DataFrame, exclusions: DataFrame, staging_path: str, merged: set[str] = frozenset()) -> None:
-    """Aggregate valid sales per arrival date, product and sale date, but for arrival dates in ``merged``."""
-    arrived = lines.withColumn("batch", F.to_date("ingest_ts"))
-    if merged:
-        arrived = arrived.where(~F.col("batch").isin([F.to_date(F.lit(day)) for day in sorted(merged)]))
-    (valid_sales(arrived, exclusions).groupBy("batch", *KEYS)
-     .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").cast(MONEY).alias("revenue"),
-          F.count(F.lit(1)).alias("n_lines"))
-     .write.partitionBy("batch").parquet(staging_path))
+    A day is taken up once it is over, as a batch that is in the target is never read again.
+    """
+    batch = F.to_date("ingest_ts")
+    arrived = lines.withColumn("last_batch", batch).where(batch < (F.lit(today) if today else F.current_date()))
+    if target.merged:
+        arrived = arrived.where(~batch.isin([F.to_date(F.lit(day)) for day in sorted(target.merged)]))
+    folder = f"merge={uuid.uuid4().hex}"
+    units = (valid_sales(arrived, exclusions).groupBy("last_batch", *KEYS)
+             .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").cast(MONEY).alias("revenue"),
+                  F.count(F.lit(1)).alias("n_lines")))
+    # Files of one day lie together, and a busy day may have several.
+    (units.withColumn("batch", F.col("last_batch")).hint("rebalance", "batch")
+     .write.partitionBy("batch").parquet(f"{target.path}/data/{folder}"))
+    return {name.removeprefix("batch="): f"{folder}/{name}" for name in target.parts_of(folder)}
 
 
-def apply_batches(target: DatedTable, staging_path: str, max_batches: int | None = None,
-                  days_per_merge: int = DAYS_PER_MERGE) -> int:
-    """Merge staged batches that aren't in the target yet, oldest first; returns how many were applied."""
-    staged = target.spark.read.schema(f"{BATCH}, batch date").parquet(staging_path)
-    # (arrival day, sale date) pairs: which dates each batch touches, bounded by the calendar.
-    touched: dict = {}
-    for batch, day in staged.select("batch", "ds").distinct().collect():
-        touched.setdefault(batch, set()).add(day)
-    pending = [batch for batch in sorted(touched) if str(batch) not in target.merged][:max_batches]
-    for k in range(0, len(pending), days_per_merge):
-        days = pending[k:k + days_per_merge]
-        rows = staged.where(F.col("batch").isin(days)).withColumnRenamed("batch", "last_batch")
-        target.merge([str(d) for d in days], rows, set().union(*(touched[d] for d in days)),
-                     adding(KEYS, SUMS, "last_batch"))
+def apply_batches(target: AddedTable, staged: dict[str, str], max_batches: int | None = None) -> int:
+    """Merge staged batches that aren't in the target yet, one by one, oldest first; returns how many."""
+    pending = [day for day in sorted(staged) if day not in target.merged][:max_batches]
+    for day in pending:
+        target.merge(day, staged[day])
+    target.compact()
     return len(pending)
 
 
 def upsert_daily_product_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every new arrival-day batch of valid sales to the daily product units table."""
     name = stable_name("upsert_daily_product_units", tables_dir)
-    target = daily_units_table(spark, table_path(spark, f"daily_product_units_{name}"))
-    staging = run_path(spark, "arrived_units")
-    stage_batches(tables.invoice_lines(spark, tables_dir), tables.invoice_exclusions(spark, tables_dir),
-                  staging, target.merged)
-    apply_batches(target, staging)
+    target = daily_units_table(spark, table_path(spark, f"added_product_units_{name}"))
+    staged = stage_batches(target, tables.invoice_lines(spark, tables_dir), tables.invoice_exclusions(spark, tables_dir))
+    apply_batches(target, staged)
     return target.read()

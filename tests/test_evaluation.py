@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from demandkit.functions import smoothing
-from demandkit.operators import forecast, loess, refit, states
+from demandkit.operators import cluster, forecast, loess, refit, sales, states
 from demandkit.plans import evaluation
 
 D0 = dt.date(2024, 1, 1)
@@ -190,3 +190,49 @@ def test_selection_bagging_and_choice_on_small_tables(spark, tmp_path):
     wide = evaluation.refit_reinitialised(spark, folder).orderBy("series_id", "ds").collect()
     assert len(wide) == 56 and wide[7].snaive == wide[0].y and wide[0].snaive is None
     assert all(r.ses is not None and r.holt is None for r in wide[:28]) and all(r.hw_damped is None for r in wide[28:])
+
+
+def test_clusters_equal_moving_every_series_by_hand(spark):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(60, 2)) + 3 * rng.integers(0, 3, (60, 1)), 3)
+    rows = [(k, float(a), float(b)) for k, (a, b) in enumerate(x)] + [(99, None, 1.0)]
+    got = {r.series_id: r for r in cluster.clusters(spark.createDataFrame(rows, "series_id long, a double, b double"), ["a", "b"]).collect()}
+    own = np.zeros(60, int)
+    own[np.lexsort([np.arange(60), x[:, 0]])] = 4 * np.arange(60) // 60
+    x = (x - x.mean(0)) / x.std(0, ddof=1)
+    while True:
+        far = np.stack([np.linalg.norm(x - x[own == k].mean(0), axis=1) if (own == k).any() else np.full(60, np.inf) for k in range(4)])
+        if (far.argmin(0) == own).all():
+            break
+        own = far.argmin(0)
+    assert set(got) == set(range(60)) and [got[k].cluster for k in range(60)] == (own + 1).tolist()
+    assert np.allclose([got[k].distance for k in range(60)], far.min(0))
+    same = spark.createDataFrame([(k, 1.0, 2.0) for k in range(3)], "series_id long, a double, b double")
+    assert {(r.cluster, r.distance) for r in cluster.clusters(same, ["a", "b"]).collect()} == {(1, 0.0)}
+    assert cluster.clusters(same.limit(0), ["a", "b"]).count() == 0
+
+
+def test_cancelled_units_come_off_the_latest_sales(spark):
+    rng = np.random.default_rng(9)
+    rows, stacks, want = [], {}, {}
+    # Made up: sales and cancellations of three customers, one of whom isn't known, an hour apart.
+    for k in range(400):
+        customer, code, n = [1, 2, None][rng.integers(3)], f"1000{rng.integers(3)}", int(rng.integers(1, 9))
+        cancel = rng.random() < 0.45
+        ts = dt.datetime(2024, 1, 1) + dt.timedelta(hours=k)
+        rows.append((f"{'C' * cancel}{k}", code, -n if cancel else n, ts, 1.0, customer, "United Kingdom"))
+        stack = stacks.setdefault((customer, code), [])
+        if not cancel:
+            want[str(k)] = 0
+            stack.append([str(k), n])
+        while cancel and customer and n and stack:
+            taken = min(n, stack[-1][1])
+            want[stack[-1][0]] += taken
+            stack[-1][1] -= taken
+            n -= taken
+            if not stack[-1][1]:
+                stack.pop()
+    lines = spark.createDataFrame(rows, "invoice_no string, stock_code string, quantity long, invoice_ts timestamp_ntz, "
+                                        "unit_price double, customer_id long, country string")
+    got = {r.invoice_no: r.cancelled for r in sales.take_cancelled(lines).collect()}
+    assert got == {r[0]: want[r[0]] for r in rows if r[2] > 0 and r[5]} and sum(got.values()) > 100

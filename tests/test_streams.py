@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from demandkit.plans.reference_sql import reference_sql
-from demandkit.sources import tables
+from demandkit.sources import ingest, tables
 from demandkit.streaming import invoice_stream, upsert
 from demandkit.streaming.sink import DatedTable, adding
 
@@ -86,14 +86,19 @@ def test_stream_reads_tables_of_many_files_and_starts_without_valid_sales(spark)
 def test_upsert_resumes_after_stop_and_skips_applied_batches(spark):
     src = tables_dir(FOLDER)
     work = tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp")
-    staging, path = os.path.join(work, "staging"), os.path.join(work, "target")
-    upsert.stage_batches(tables.invoice_lines(spark, src), tables.invoice_exclusions(spark, src), staging)
-    first = upsert.apply_batches(upsert.daily_units_table(spark, path), staging, max_batches=5, days_per_merge=1)
-    assert first == 5
-    target = upsert.daily_units_table(spark, path)
-    rest = upsert.apply_batches(target, staging)
-    assert upsert.apply_batches(target, staging) == 0
-    assert first + rest == spark.read.parquet(staging).select("batch").distinct().count()
+    first = upsert.daily_units_table(spark, os.path.join(work, "target"))
+    lines, exclusions = tables.invoice_lines(spark, src), tables.invoice_exclusions(spark, src)
+    staged = upsert.stage_batches(first, lines, exclusions)
+    assert upsert.apply_batches(first, staged, max_batches=5) == 5
+    # Staged again, as after a stop: the first five days are known.
+    target = upsert.daily_units_table(spark, first.path)
+    again = upsert.stage_batches(target, lines, exclusions)
+    assert set(again) == set(sorted(staged)[5:])
+    assert upsert.apply_batches(target, staged) == len(staged) - 5
+    assert upsert.apply_batches(target, staged) == 0
+    # More than a hundred merges: a start reads the summary and what came after it.
+    target = upsert.daily_units_table(spark, first.path)
+    assert target.merged == set(staged) and len(target.folders) <= 100 < target.next
     expected = duck_for(src).sql(reference_sql("upsert_daily_product_units")).fetchall()
     assert_same_rows(target.read().collect(), expected, target.read().columns)
 
@@ -111,6 +116,14 @@ def test_upsert_takes_up_days_that_arrive_later(spark):
     assert got == [("10001", 7, 2, "2024-01-02"), ("10002", 3, 1, "2024-01-03")]
 
 
+def test_a_day_is_merged_once_it_is_over(spark):
+    table = upsert.daily_units_table(spark, os.path.join(tempfile.mkdtemp(prefix="run-upsert-", dir="/tmp"), "t"))
+    lines = _lines(spark, *[(f"2024-01-0{k}", "2024-01-01", "10001", k, "United Kingdom") for k in (1, 2)])
+    none = spark.createDataFrame([], tables.INVOICE_EXCLUSIONS)
+    assert set(upsert.stage_batches(table, lines, none, dt.date(2024, 1, 2))) == {"2024-01-01"}
+    assert set(upsert.stage_batches(table, lines, none, dt.date(2024, 1, 3))) == {"2024-01-01", "2024-01-02"}
+
+
 def test_merge_stopped_before_its_commit_is_done_again(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-merge-", dir="/tmp"), "t")
     schema, day = "k string, ds date, n long, seen date", dt.date(2024, 1, 1)
@@ -128,3 +141,16 @@ def test_merge_stopped_before_its_commit_is_done_again(spark):
     assert table.merge(["two"], rows(2), [day], add)
     assert not DatedTable(spark, path, schema).merge(["two"], rows(2), [day], add)
     assert [r.n for r in DatedTable(spark, path, schema).read().collect()] == [7]
+
+
+def test_a_rerun_of_the_ingest_replaces_its_tables(spark):
+    folder = tempfile.mkdtemp(prefix="run-ingest-", dir="/tmp")
+    lines = _lines(spark, ("2024-01-02", "2024-01-01", "10001", 1, "France"), ("2024-01-02", "2024-01-02", "POST", 1, "France"),
+                   ("2024-01-02", "2024-01-02", "10001", -1, "France"))
+    tagged = ingest.tag_issues(lines, spark.createDataFrame([], tables.INVOICE_EXCLUSIONS))
+    for expected in (3, 3, 2):
+        table = ingest.publish_lines(tagged.where("quantity > 0") if expected == 2 else tagged, folder)
+        assert table.read().count() == expected
+    current = f"{folder}/data/{ingest.ReplacedTable(spark, folder, table.schema).folder}"
+    assert sorted(os.listdir(f"{current}/state=curated"))[0] == "ds=2024-01-01"
+    assert spark.read.parquet(f"{current}/state=quarantine").select("issue").first()[0] == "non_product_code"
