@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandkit.operators import cluster, ets, evaluate, forecast, loess, refit, series, states
-from demandkit.plans import demand
+from demandkit.plans import demand, segments
 from demandkit.plans.modelling import ETS_FORMS, all_model_forecasts, bagged_damped, split_last
+from demandkit.plans.repair import repaired
 from demandkit.session import written
 from demandkit.sources import tables
 
@@ -58,13 +59,12 @@ def rolling_origin_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     return evaluate.mape_scores(pairs, [KEY, "model", "h"]).select(KEY, "model", "h", "n_scored", "n_zero", "mape")
 
 
-def model_selection_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test and validation error of all seven models per series, and the best model of each phase.
+def selection_scores(prepared: DataFrame) -> DataFrame:
+    """Test and validation error of all seven models per regular series, and the best model of each phase.
 
     Test: fitted on all but the last 56 days, then one step ahead through the next 28.
     Validation: fitted on all but the last 28 days, which are forecast at once.
     """
-    prepared = _prepared(spark, tables_dir)
     enough = prepared.groupBy(KEY).count().where(F.col("count") >= 2 * HORIZON + 8)
     earlier, validation = split_last(prepared.join(enough, KEY, "left_semi"))
     training, test = split_last(earlier)
@@ -83,6 +83,11 @@ def model_selection_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return n_zero.join(wide, [KEY, "phase"], "left").select(KEY, "phase", "n_zero", *MODELS, "best_model")
 
 
+def model_selection_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which model would have forecast each demand series best, one step ahead and a month ahead."""
+    return selection_scores(_prepared(spark, tables_dir))
+
+
 def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per model over all stored forecasts: error, gain over seasonal naive, wins and interval coverage."""
     direct = demand.direct_forecasts(spark, tables_dir)
@@ -137,6 +142,41 @@ def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(KEY, "h", "ds", "model", "mape", "mean"))
 
 
+def month_forecasts(observed: DataFrame) -> DataFrame:
+    """Repair series, choose each one's model on its last 28 days, and forecast these and the next 28.
+
+    ``observed`` has ``series_id, ds, y, was_gap`` for every day.  Scores and the repaired series
+    are written under the shared folder.  A model counts if it can also be fitted on all
+    days; ``bagged`` averages damped forecasts over bootstrap replicates.
+    """
+    clean = written(repaired(observed).select(KEY, "ds", F.col("y_clean").alias("y")), "repaired_series")
+    enough = clean.groupBy(KEY).count().where(F.col("count") >= HORIZON + 8)
+    clean = clean.join(enough, KEY, "left_semi")
+    written(selection_scores(clean).where(F.col("phase") == "test"), "one_step_scores")
+    earlier, held = split_last(clean)
+    phases = []
+    for phase, days in (("validate", earlier), ("next", clean)):
+        bagged = written(bagged_damped(days), "bagged_forecasts").select(KEY, "ds", F.col("mean").alias("bagged"))
+        phases.append(all_model_forecasts(days).join(bagged, [KEY, "ds"], "left").withColumn("phase", F.lit(phase)))
+    every = written(phases[0].unionByName(phases[1]), "month_forecasts")
+    pairs = every.where(F.col("phase") == "validate").join(held.withColumnRenamed("y", "actual"), [KEY, "ds"])
+    scores = written(evaluate.mape_scores(pairs, [KEY, "model"]), "month_ahead_scores")
+    written(evaluate.mape_scores(pairs.where(F.col("model") == "snaive"), [KEY], forecast="bagged"), "bagged_scores")
+    lasting = scores.join(every.where(F.col("phase") == "next").select(KEY, "model").distinct(), [KEY, "model"], "left_semi")
+    best = evaluate.select_best_model(lasting).select(KEY, "model", "mape")
+    return every.join(best, [KEY, "model"]).join(observed.select(KEY, "ds", F.col("y").alias("units")), [KEY, "ds"], "left")
+
+
+def segment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From raw invoice lines to the coming month's units of each product segment."""
+    # A segment's short name, read as a number, is its series.
+    number = F.conv(F.hex("segment"), 16, 10).cast("long").alias(KEY)
+    units = written(segments.segment_demand(spark, tables_dir), "segment_series").select(number, "ds", "y", "was_gap")
+    return month_forecasts(units).select(
+        F.decode(F.unhex(F.hex(KEY)), "UTF-8").alias("segment"), "phase", "h", "ds", "units", "model", "mape", "mean",
+        "lo80", "hi80", "lo95", "hi95", "bagged")
+
+
 def forecast_chart(spark: SparkSession, tables_dir: str, since: str = "2024-08-01") -> DataFrame:
     """History since a date beside the direct and the bagged damped forecast, ready to plot."""
     bagged = demand.point_forecast_table(spark, tables_dir).select(KEY, "ds", F.col("mean").alias("bagged"))

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandkit.functions import smoothing
 from demandkit.operators import cluster, forecast, loess, refit, sales, states
@@ -236,3 +237,19 @@ def test_cancelled_units_come_off_the_latest_sales(spark):
                                         "unit_price double, customer_id long, country string")
     got = {r.invoice_no: r.cancelled for r in sales.take_cancelled(lines).collect()}
     assert got == {r[0]: want[r[0]] for r in rows if r[2] > 0 and r[5]} and sum(got.values()) > 100
+
+
+def test_months_are_forecast_by_the_best_model_that_lasts(spark):
+    series = {1: positive(11, 100), 2: np.r_[positive(12, 39), 0.0], 3: positive(13, 35)}
+    series[1][50] = 2000
+    observed = demand(spark, series).withColumn("was_gap", F.lit(False))
+    rows = evaluation.month_forecasts(observed).collect()
+    got = {(r.series_id, r.phase, r.h): r for r in rows}
+    assert set(got) == {(k, p, h) for k in (1, 2) for p in ("validate", "next") for h in range(1, 29)} and len(rows) == len(got)
+    for (key, phase, h), r in got.items():
+        y, first = series[key], len(series[key]) - 28 * (phase == "validate")
+        assert r.ds == day(first + h - 1) and r.units == (y[first + h - 1] if phase == "validate" else None)
+        assert r.lo95 <= r.lo80 <= r.mean <= r.hi80 <= r.hi95 and (r.model, r.mape) == (got[key, "next", 1].model, got[key, "next", 1].mape)
+    # The odd day doesn't lift the forecast; a zero at the end rules multiplicative models out.
+    assert max(got[1, "next", h].mean for h in range(1, 29)) < 60 and got[1, "next", 1].bagged < 60
+    assert got[2, "next", 1].model not in states.MULTIPLICATIVE and got[2, "next", 1].bagged is None
