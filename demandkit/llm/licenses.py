@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from difflib import SequenceMatcher
 from functools import lru_cache
 from math import ceil
 
@@ -46,6 +47,19 @@ TEMPLATES = {
     "isc": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution."),
+    "mpl_2": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "lgpl_2_1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+        "your option) any later version."),
 }
 COVERAGE = 0.9
 
@@ -81,6 +95,13 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
             end, n = anchors[n], back[n]
         if anchors:
             todo.append((a0, end[0], b0, end[1]))
+        elif a0 < a1 and b0 < b1:
+            # No word is unique to both: the longest run that both have takes the anchors' place.
+            run = SequenceMatcher(None, a[a0:a1], b[b0:b1], autojunk=False).find_longest_match()
+            if run.size:
+                x, y = a0 + run.a, b0 + run.b
+                out += [(x + k, y + k) for k in range(run.size)]
+                todo += [(a0, x, b0, y), (x + run.size, a1, y + run.size, b1)]
     return sorted(out)
 
 
@@ -125,7 +146,7 @@ def passages(text: np.ndarray, template: np.ndarray, coverage: float) -> list[tu
     A copy lacks a few template words at most, so of one word more than that it has one.
     Every occurrence of these words, the rarest in the text, proposes a copy.  It reaches
     to both sides as far as template words follow, and no further: what lies beyond can't
-    be aligned.  Of copies that overlap, the one with most words stays.
+    be aligned.  The alignment then decides.  Of copies that overlap, the one with most words stays.
     """
     size, own = len(template), template.tolist()
     least = least_pairs(size, coverage)
@@ -147,7 +168,8 @@ def passages(text: np.ndarray, template: np.ndarray, coverage: float) -> list[tu
         high = low + length - 1
         if all(high < a or low > b for _, a, b in out):
             pairs = align(own, text[low:high + 1].tolist())
-            out.append((len(pairs) / size, low, high))
+            if len(pairs) >= max(least, least_pairs(length, coverage)):
+                out.append((len(pairs) / size, low, high))
     return sorted(out, key=lambda x: x[1])
 
 

@@ -190,6 +190,13 @@ def test_licences_next_to_their_own_words_and_with_words_missing_are_found(spark
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "mit_notice"), (1, "mit"), (1, "mit"), (2, "mit")]
 
 
+def test_every_template_is_found_as_itself(spark):
+    rows = [(k, f"Some words. {text} More words.") for k, text in enumerate(licenses.TEMPLATES.values())]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(k, name) for k, name in enumerate(licenses.TEMPLATES)} <= {(r.doc_id, r.license) for r in found}
+    assert all(r.coverage >= licenses.COVERAGE for r in found)
+
+
 def test_allowed_edits_never_hide_a_licence():
     rng = random.Random(8)
     for _ in range(300):
