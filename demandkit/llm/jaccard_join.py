@@ -2,8 +2,9 @@
 
 The Jaccard distance is a metric, so texts can be compared by regions around pivots: a
 text belongs to its nearest pivot, and by the triangle inequality it can have partners
-only in regions whose pivots are hardly farther away, where it is a visitor.  Regions are
-joined in the same way until they are small.
+only in regions whose pivots are hardly farther away, where it is a visitor.  Texts far
+from all pivots have a region of their own.  Regions are parted in the same way, round by
+round over the cluster, until each is small enough for a task.
 
 Most texts of a corpus are at distance 1 from each other, where pivots tell nothing.  So
 what can't have a partner is first taken out by exact rules, and texts that share none of
@@ -13,6 +14,7 @@ their rarest n-grams are parted before the pivots are chosen.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,12 @@ COUNTED = np.uint64(4)
 TWO = np.uint64(2)
 # Row keys that may be broadcast: 16 MB.
 FEW_IDS = 2_000_000
-# Texts and n-grams that one task compares; larger regions are dealt in pairs of parts.
+# Texts and n-grams that one task compares; larger regions are parted by pivots.
 PART_TEXTS, PART_GRAMS = 256, 1_000_000
+# Pivots of a large region in each round.
+PIVOTS = 16
+# A region that keeps more than this share of the one it came from isn't parted further.
+STUCK = 0.7
 # Texts that are compared directly instead of by pivots.
 LEAF = 64
 
@@ -46,6 +52,21 @@ class Likeness:
         """How many of a text's ``n`` n-grams a linked text can lack at most."""
         return n * (100 - self.percent) // 100
 
+    def links(self, shared: np.ndarray, both: np.ndarray) -> np.ndarray:
+        """Whether texts link that share ``shared`` n-grams and have ``both`` in sum."""
+        return 100 * shared >= self.percent * (both - shared)
+
+    def windows(self, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pivots' regions each text (row) is in, and whether it is in the far region.
+
+        Let r be the largest distance of a link.  If one of two linked texts is within 1 - 2r of
+        its nearest pivot, the other is within 1 - r of that pivot, and at most 2r farther from it
+        than from its own nearest one: they meet there.  If neither is, they meet in the far region.
+        """
+        r, slack = 1 - self.percent / 100, 1e-6
+        nearest = distance.min(1, keepdims=True)
+        return (distance <= np.minimum(nearest + 2 * r, 1 - r) + slack), nearest[:, 0] > 1 - 2 * r - slack
+
 
 def gram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text, sorted, end to end, and where each text's begin.
@@ -90,7 +111,6 @@ def shared_grams(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray)
 def region_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]]:
     """Enough linked pairs of ``sets`` to connect all that links connect."""
     size = np.array([len(s) for s in sets], np.float64)
-    reach = 2 * (1 - like.percent / 100) + 1e-6
     root = list(range(len(sets)))
 
     def find(x: int) -> int:
@@ -107,15 +127,15 @@ def region_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
             pivots = everyone[::max(1, len(own) // 8)]
             shared = shared_grams(local, everyone, pivots)
             distance = 1 - shared / (size[own][:, None] + size[own][pivots] - shared)
-            # A region holds those at home and those that the triangle inequality lets have partners there.
-            inside = distance <= distance.min(1, keepdims=True) + reach
-            if inside.sum(0).max() < 0.7 * len(own):
-                todo += [own[inside[:, k]] for k in range(len(pivots)) if inside[:, k].sum() > 1]
+            inside, far = like.windows(distance)
+            inside = np.column_stack([inside, far])
+            if inside.sum(0).max() < STUCK * len(own):
+                todo += [own[part] for part in inside.T if part.sum() > 1]
                 continue
         for low in range(0, len(own), 512):
             rows = everyone[low:low + 512]
             shared = shared_grams(local, rows, everyone)
-            linked = 100 * shared >= like.percent * (size[own][rows][:, None] + size[own] - shared)
+            linked = like.links(shared, size[own][rows][:, None] + size[own])
             for a, b in np.argwhere(linked & (rows[:, None] < everyone)).tolist():
                 x, y = int(own[a + low]), int(own[b])
                 if (p := find(x)) != (q := find(y)):
@@ -124,6 +144,65 @@ def region_links(sets: list[np.ndarray], like: Likeness) -> list[tuple[int, int]
     return out
 
 
+def gram_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
+
+
+def parted_regions(regions: DataFrame, sets: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Part large ``regions`` (``region``, ``ROW``, ``bytes``) by pivots: the regions left to join, and links found.
+
+    A region is left when a task can hold it, or when pivots hardly part it.  ``near`` marks
+    texts linked with the region's own pivot.  These are connected already, so a region of
+    only such texts is finished.
+    """
+    def around(texts: pa.Table, pivots: pa.Table) -> pa.Table:
+        own, centres = gram_arrays(texts["grams"]), gram_arrays(pivots["pivot_grams"])
+        rows, columns = np.arange(len(own)), np.arange(len(own), len(own) + len(centres))
+        size = np.array([len(x) for x in own + centres], np.float64)
+        both = size[rows][:, None] + size[columns]
+        shared = shared_grams(own + centres, rows, columns)
+        inside, far = like.windows(1 - shared / (both - shared))
+        text, pivot = np.nonzero(inside)
+        alone = np.flatnonzero(far)
+        names = pivots["pivot"].to_numpy()[pivot]
+        take = pa.array(np.append(text, alone))
+        return pa.table({
+            "region": texts["region"].take(take), ROW: texts[ROW].take(take), "bytes": texts["bytes"].take(take),
+            "n": texts["n"].take(take),
+            "pivot": pa.array(np.append(names, np.zeros(len(alone), np.int64)), mask=np.arange(len(take)) >= len(text)),
+            "near": pa.array(np.append(like.links(shared, both)[text, pivot], np.zeros(len(alone), np.bool_)))})
+
+    small = F.expr(f"n <= {PART_TEXTS} AND all_bytes <= {8 * PART_GRAMS}")
+    todo = regions.withColumns({"near": F.lit(False), "was": F.lit(None).cast("long")})
+    left, links, turn = [], [], 0
+    while True:
+        sizes = todo.groupBy("region").agg(F.count("*").alias("n"), F.sum("bytes").alias("all_bytes"),
+                                           F.min("was").alias("was"), F.bool_and("near").alias("finished"))
+        sized = written(todo.drop("was").join(sizes.where("n > 1 AND NOT finished").drop("finished"), "region"), "regions")
+        ready = small | F.coalesce(F.col("n") > STUCK * F.col("was"), F.lit(False))
+        left.append(sized.where(ready).withColumn("near", F.col("near") & ~small).drop("was"))
+        large = sized.where(~ready)
+        if large.isEmpty():
+            break
+        # Texts are dealt to tasks by hash; each task gets the region's pivots.
+        large = large.withColumn("tasks", F.expr(f"ceil(greatest(n / {PART_TEXTS}, all_bytes / {8 * PART_GRAMS}))"))
+        draw = F.xxhash64(ROW, F.lit(turn))
+        pivots = (large.groupBy("region", "tasks", F.pmod(draw, F.lit(PIVOTS)))
+                  .agg(F.min(F.struct(draw.alias("draw"), ROW))[ROW].alias("pivot"))
+                  .join(sets.select(F.col(ROW).alias("pivot"), "grams"), "pivot")
+                  .select("region", "pivot", "grams", F.explode(F.expr("sequence(0L, tasks - 1)")))
+                  .toDF("around", "pivot", "pivot_grams", "with_task"))
+        texts = (large.join(sets.select(ROW, "grams"), ROW)
+                 .select("region", F.expr(f"pmod(xxhash64({ROW}), tasks)").alias("task"), ROW, "bytes", "n", "grams"))
+        found = written(texts.groupBy("region", "task").cogroup(pivots.groupBy("around", "with_task")).applyInArrow(
+            around, f"region long, {ROW} long, bytes long, n long, pivot long, near boolean"), "around_pivots")
+        links.append(found.where(f"near AND pivot != {ROW}").selectExpr(f"{ROW} AS a", "pivot AS b"))
+        todo = found.select(F.xxhash64("region", "pivot").alias("region"), ROW, "bytes", "near", F.col("n").alias("was"))
+        turn += 1
+    none = sets.selectExpr(f"{ROW} AS a", f"{ROW} AS b").where("false")
+    return reduce(DataFrame.unionByName, left), reduce(DataFrame.unionByName, links, none)
+
+
 def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None) -> DataFrame:
     """``ROW``, ``doc_id``, ``n`` (n-grams) and ``first`` of every row of ``docs``, which has ``ROW``.
 
@@ -190,22 +269,27 @@ def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None)
     meeting = firsts.groupBy("gram").agg(F.min(ROW).alias("b"), F.max(ROW).alias("c")).where("b != c")
     regions = components(firsts.join(meeting, "gram").where(f"{ROW} != b").selectExpr(f"{ROW} AS a", "b").distinct())
 
-    # Large regions are cut into parts by hash, and each pair of parts is one task's work.
-    members = sets.select(ROW, "grams").join(regions.withColumnRenamed("node", ROW), ROW)
-    parts = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum(F.length("grams")) / (8 * PART_GRAMS))).alias("parts"))
-    paired = (members.join(parts, "component").withColumn("part", F.expr(f"pmod(xxhash64({ROW}), parts)"))
-              .withColumn("with", F.explode(F.expr("sequence(0L, parts - 1)")))
-              .select("component", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), ROW, "grams"))
+    # Regions that pivots don't part are cut by hash, and each pair of parts is one task's work.  Texts
+    # linked with the region's pivot have parts of their own, which needn't be compared with each other.
+    members = sets.select(ROW, F.length("grams").cast("long").alias("bytes")).join(regions.toDF(ROW, "region"), ROW)
+    left, near_pivots = parted_regions(members, sets, like)
+    parts = left.groupBy("region").agg(*(
+        F.ceil(F.greatest(F.count_if(which) / PART_TEXTS, F.sum(F.when(which, F.col("bytes")).otherwise(0)) / (8 * PART_GRAMS)))
+        .alias(name) for name, which in (("open", ~F.col("near")), ("closed", F.col("near")))))
+    paired = (left.join(parts, "region")
+              .withColumn("part", F.expr(f"if(near, open + pmod(xxhash64({ROW}), greatest(closed, 1)), pmod(xxhash64({ROW}), open))"))
+              .withColumn("with", F.explode(F.expr("sequence(0L, if(near, open, open + closed) - 1)")))
+              .select("region", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), ROW)
+              .join(sets.select(ROW, "grams"), ROW))
 
     def join_region(rows: pa.Table) -> pa.Table:
-        own = [np.frombuffer(x, np.uint64) for x in rows["grams"].to_pylist()]
+        own = gram_arrays(rows["grams"])
         ids = rows[ROW].to_pylist()
         pairs = region_links(own, like)
         return pa.table({"a": pa.array([ids[x] for x, _ in pairs], pa.int64()), "b": pa.array([ids[y] for _, y in pairs], pa.int64())})
 
-    links = written(paired.groupBy("component", "i", "j").applyInArrow(join_region, "a long, b long"), "links")
-    linked = components(links).withColumnRenamed("node", "leader")
+    links = written(paired.groupBy("region", "i", "j").applyInArrow(join_region, "a long, b long"), "links")
+    linked = components(links.unionByName(near_pivots)).withColumnRenamed("node", "leader")
     # One row stands for each component.
     firsts_of = linked.join(same, "leader").groupBy("component").agg(F.min("first").alias("best"))
     leaders = same.join(linked.join(firsts_of, "component"), "leader", "left").select(

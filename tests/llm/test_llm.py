@@ -81,23 +81,56 @@ def test_suffix_dedup_equals_remembering_all_strings(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
-def test_jaccard_join_equals_comparing_all_pairs(docs, empty):
+def grouped_by_all_pairs(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Each text's number of four-word n-grams and the first text that links of 85 % lead to."""
     sets = {}
-    for doc_id, text in enumerate(made_up_texts()):
+    for doc_id, text in enumerate(texts):
         w = WORD.findall((text or "").lower())
         sets[doc_id] = {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
     root = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(root[a], root[b])
+            changed |= root[a] != root[b]
+            root[a] = root[b] = low
+    return {k: (len(sets[k]), root[k]) for k in sets}
+
+
+def test_jaccard_join_equals_comparing_all_pairs(docs, empty):
     like = jaccard_join.Likeness(words=4, percent=85)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs, like).collect()}
-    assert got == {k: (len(sets[k]), root[k]) for k in sets}
+    assert got == grouped_by_all_pairs(made_up_texts())
     assert jaccard_join.near_duplicates(empty, like).count() == 0
 
 
+def test_large_regions_are_parted_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_TEXTS", 12)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 4)
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    # Made up: families of near copies, some as far apart as the threshold, that share passages with the next family.
+    texts, passages = [], [prose(30) for _ in range(9)]
+    for k in range(8):
+        base = passages[k] + prose(100) + passages[k + 1]
+        for _ in range(25):
+            copy = list(base)
+            for at in rng.sample(range(len(copy)), rng.randint(0, 5)):
+                copy[at] = f"new{rng.randrange(3)}"
+            texts.append(" ".join(copy))
+    want = grouped_by_all_pairs(texts)
+    rounds = []
+    parted = jaccard_join.parted_regions
+    monkeypatch.setattr(jaccard_join, "parted_regions", lambda *a: rounds.append(parted(*a)) or rounds[-1])
+    like = jaccard_join.Likeness(words=4, percent=85)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(rows, like).collect()}
+    assert got == want
+    assert rounds[0][1].count() > 0
+
+
 def test_near_duplicates_keep_one_row_of_each_also_without_ids(spark, no_items):
     rng = random.Random(5)
     a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(4))
