@@ -8,7 +8,9 @@ read the file too.  Every section ends with its length and a marker; a reader
 starts there, walks the tables, and decompresses only the frames it wants.
 
 Spark writes the files through its own committer, so a lost task leaves no partial
-file and any file system that Spark knows will do.
+file and any file system that Spark knows will do.  Their number follows the amount of
+text.  A small table beside them, ``_ranges``, holds each file's lowest and highest id, so
+readers of a few documents open only the files that can hold them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ ENTRY = np.dtype([("doc_id", "<i8"), ("known", "<i8"), ("packed", "<i8"), ("n_id
 # After the table: its number of entries, the file part, the section in it, and the section's whole length.
 TAIL = struct.Struct("<QQQQ")
 SECTION_BYTES = 8_000_000
+# Text per file.  Its ids take less room, far from the 2 GB that Spark's binary reader can open.
+FILE_TEXT_BYTES = 256_000_000
 
 
 class LibraryTokenizer:
@@ -130,20 +134,45 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if entries:
             yield row()
 
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_TEXT_BYTES))
     (docs.select(F.col("doc_id").cast("long"), "text")
-         .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+         # Equal ids may lie in neighbouring files; so one id with very many rows doesn't fill a single one.
+         .repartitionByRange(files, "doc_id", F.xxhash64("text"))
          .sortWithinPartitions("doc_id")
          .mapInArrow(run, "content binary")
          # The text source writes a string's bytes as they are, and the marker after each row.
          .select(F.col("content").cast("string"))
          .write.option("lineSep", MARKER).text(path))
 
+    def id_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, file in zip(batch.column("path").to_pylist(), batch.column("content")):
+                ids = [table["doc_id"][table["known"] == 1] for *_, table in sections(file.as_py())]
+                ids = [x for x in ids if len(x)]
+                if ids:
+                    yield pa.RecordBatch.from_pydict({"path": [name], "low": [min(int(x.min()) for x in ids)],
+                                                      "high": [max(int(x.max()) for x in ids)]})
+
+    (spark.read.format("binaryFile").load(path).select("path", "content")
+     # One short row per file.
+     .mapInArrow(id_range, "path string, low long, high long").repartition(1)
+     .selectExpr("substring_index(path, '/', -1) AS file", "low", "high").write.parquet(f"{path}/_ranges"))
+
+
+def files_with(spark: SparkSession, path: str, doc_ids: np.ndarray) -> list[str]:
+    """Paths of the files whose range of ids holds one of ``doc_ids``."""
+    wanted = spark.createDataFrame(pa.table({"doc_id": pa.array(doc_ids)}))
+    ranges = spark.read.parquet(f"{path}/_ranges")
+    found = ranges.join(F.broadcast(wanted), F.col("doc_id").between(F.col("low"), F.col("high"))).select("file").distinct()
+    return [f"{path}/{r.file}" for r in found.collect()]
+
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
     """Documents of the files: ``part``, ``section``, ``at`` (ids before it in the section), ``doc_id``, ``ids``.
 
-    With ``doc_ids``, only their frames are decompressed.  A frame that doesn't match its
-    checksum raises an error.
+    With ``doc_ids``, only files that can hold them are opened, and only their frames
+    decompressed.  A frame that doesn't match its checksum raises an error.
     """
     ship_package(spark)
     wanted = None if doc_ids is None else np.array(sorted(doc_ids), np.int64)
@@ -156,7 +185,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | No
                 for start, part, number, table in sections(content):
                     frame = start + np.cumsum(table["packed"]) - table["packed"]
                     at = np.cumsum(table["n_ids"]) - table["n_ids"]
-                    keep = np.arange(len(table)) if wanted is None else np.flatnonzero(np.isin(table["doc_id"], wanted))
+                    keep = np.arange(len(table)) if wanted is None else np.flatnonzero(
+                        np.isin(table["doc_id"], wanted) & (table["known"] == 1))
                     ids = [unpack(content[a:a + n]) for a, n in zip(frame[keep].tolist(), table["packed"][keep].tolist())]
                     if [zlib.crc32(x) for x in ids] != table["crc"][keep].tolist():
                         raise ValueError("a document's ids don't match their checksum")
@@ -165,7 +195,9 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | No
                         pa.array(at[keep]), pa.array(table["doc_id"][keep], mask=table["known"][keep] == 0),
                         pa.array(ids, pa.binary())], ["part", "section", "at", "doc_id", "ids"])
 
-    return (spark.read.format("binaryFile").load(path).select("content")
+    paths = [path] if wanted is None else files_with(spark, path, wanted)
+    files = spark.read.format("binaryFile").load(paths or path).select("content")
+    return ((files if paths else files.where("false"))
             .mapInArrow(run, "part long, section long, at long, doc_id long, ids binary"))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -195,6 +196,33 @@ def test_token_files_give_single_documents_back(spark, docs, tmp_path):
     for r in rows:
         want = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0]
         assert np.frombuffer(r.ids, "<u4").tolist() == want
+    assert len(token_files.files_with(spark, path, np.array([9]))) == 1
+    assert token_files.read_token_files(spark, path, [-5]).count() == 0
+
+
+def test_token_files_hold_every_document_in_order(spark, docs, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(token_files, "FILE_TEXT_BYTES", 4000)
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want, start = {}, 0
+    for doc_id, text in enumerate(made_up_texts()):
+        ids = library.encode(text or "", add_special_tokens=False).ids + [0]
+        want[doc_id] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+    got = token_files.token_files_round_trip(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in got} == want
+
+
+def test_token_files_of_rows_without_ids_and_of_no_rows(spark, empty, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        content = f.read()
+    rows = spark.createDataFrame([(None, "no id"), (0, "zero"), (0, "again")], "doc_id long, text string")
+    token_files.write_token_files(rows, str(tmp_path / "odd"), content)
+    assert token_files.read_token_files(spark, str(tmp_path / "odd")).count() == 3
+    assert [r.doc_id for r in token_files.read_token_files(spark, str(tmp_path / "odd"), [0]).collect()] == [0, 0]
+    token_files.write_token_files(empty, str(tmp_path / "none"), content)
+    assert token_files.read_token_files(spark, str(tmp_path / "none"), [0]).count() == 0
 
 
 def test_items_are_found_despite_edits(spark):
