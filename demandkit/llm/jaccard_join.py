@@ -35,8 +35,10 @@ FEW_IDS = 2_000_000
 PART_TEXTS, PART_GRAMS = 256, 1_000_000
 # Pivots of a large region in each round.
 PIVOTS = 16
-# A region that keeps more than this share of the one it came from isn't parted further.
+# Pivots part a region only if no new region keeps more than this share of it, ...
 STUCK = 0.7
+# ... and the new regions together hold at most this many times its texts.
+COPIES = 2
 # Texts that are compared directly instead of by pivots.
 LEAF = 64
 
@@ -151,9 +153,9 @@ def gram_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
 def parted_regions(regions: DataFrame, sets: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]:
     """Part large ``regions`` (``region``, ``ROW``, ``bytes``) by pivots: the regions left to join, and links found.
 
-    A region is left when a task can hold it, or when pivots hardly part it.  ``near`` marks
-    texts linked with the region's own pivot.  These are connected already, so a region of
-    only such texts is finished.
+    A region is left when a task can hold it, or when pivots hardly part it.  Then ``near``
+    marks the texts linked with the pivot that has most links.  These are connected already,
+    so a region of only such texts is finished.
     """
     def around(texts: pa.Table, pivots: pa.Table) -> pa.Table:
         own, centres = gram_arrays(texts["grams"]), gram_arrays(pivots["pivot_grams"])
@@ -173,15 +175,14 @@ def parted_regions(regions: DataFrame, sets: DataFrame, like: Likeness) -> tuple
             "near": pa.array(np.append(like.links(shared, both)[text, pivot], np.zeros(len(alone), np.bool_)))})
 
     small = F.expr(f"n <= {PART_TEXTS} AND all_bytes <= {8 * PART_GRAMS}")
-    todo = regions.withColumns({"near": F.lit(False), "was": F.lit(None).cast("long")})
-    left, links, turn = [], [], 0
+    todo, turn, links = regions.withColumn("near", F.lit(False)), 0, []
+    left = [todo.where("false")]
     while True:
         sizes = todo.groupBy("region").agg(F.count("*").alias("n"), F.sum("bytes").alias("all_bytes"),
-                                           F.min("was").alias("was"), F.bool_and("near").alias("finished"))
-        sized = written(todo.drop("was").join(sizes.where("n > 1 AND NOT finished").drop("finished"), "region"), "regions")
-        ready = small | F.coalesce(F.col("n") > STUCK * F.col("was"), F.lit(False))
-        left.append(sized.where(ready).withColumn("near", F.col("near") & ~small).drop("was"))
-        large = sized.where(~ready)
+                                           F.bool_and("near").alias("finished"))
+        sized = written(todo.join(sizes.where("n > 1 AND NOT finished").drop("finished"), "region"), "regions")
+        left.append(sized.where(small).select("region", ROW, "bytes", F.lit(False).alias("near")))
+        large = sized.where(~small)
         if large.isEmpty():
             break
         # Texts are dealt to tasks by hash; each task gets the region's pivots.
@@ -197,10 +198,18 @@ def parted_regions(regions: DataFrame, sets: DataFrame, like: Likeness) -> tuple
         found = written(texts.groupBy("region", "task").cogroup(pivots.groupBy("around", "with_task")).applyInArrow(
             around, f"region long, {ROW} long, bytes long, n long, pivot long, near boolean"), "around_pivots")
         links.append(found.where(f"near AND pivot != {ROW}").selectExpr(f"{ROW} AS a", "pivot AS b"))
-        todo = found.select(F.xxhash64("region", "pivot").alias("region"), ROW, "bytes", "near", F.col("n").alias("was"))
+        new = found.groupBy("region", "pivot", "n").agg(F.count("*").alias("k"), F.count_if("near").alias("linked"))
+        judged = new.groupBy("region").agg(
+            (F.max(F.col("k") / F.col("n")) > STUCK).alias("kept"), (F.sum(F.col("k") / F.col("n")) > COPIES).alias("copied"),
+            F.max_by("pivot", "linked").alias("best")).selectExpr("region", "kept OR copied AS stuck", "best")
+        found = found.join(judged, "region")
+        whole = (found.where("stuck").groupBy("region", ROW, "bytes")
+                 .agg(F.bool_or(F.col("near") & F.col("pivot").eqNullSafe(F.col("best"))).alias("near")))
+        left.append(whole.select("region", ROW, "bytes", "near"))
+        todo = found.where("NOT stuck").select(F.xxhash64("region", "pivot").alias("region"), ROW, "bytes", "near")
         turn += 1
     none = sets.selectExpr(f"{ROW} AS a", f"{ROW} AS b").where("false")
-    return reduce(DataFrame.unionByName, left), reduce(DataFrame.unionByName, links, none)
+    return written(reduce(DataFrame.unionByName, left), "parted"), reduce(DataFrame.unionByName, links, none)
 
 
 def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None) -> DataFrame:
@@ -275,7 +284,7 @@ def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None)
     left, near_pivots = parted_regions(members, sets, like)
     parts = left.groupBy("region").agg(*(
         F.ceil(F.greatest(F.count_if(which) / PART_TEXTS, F.sum(F.when(which, F.col("bytes")).otherwise(0)) / (8 * PART_GRAMS)))
-        .alias(name) for name, which in (("open", ~F.col("near")), ("closed", F.col("near")))))
+        .alias(name) for name, which in (("open", ~F.col("near")), ("closed", F.col("near"))))).where("open > 0")
     paired = (left.join(parts, "region")
               .withColumn("part", F.expr(f"if(near, open + pmod(xxhash64({ROW}), greatest(closed, 1)), pmod(xxhash64({ROW}), open))"))
               .withColumn("with", F.explode(F.expr("sequence(0L, if(near, open, open + closed) - 1)")))

@@ -121,6 +121,9 @@ def test_large_regions_are_parted_without_losing_links(spark, monkeypatch):
             for at in rng.sample(range(len(copy)), rng.randint(0, 5)):
                 copy[at] = f"new{rng.randrange(3)}"
             texts.append(" ".join(copy))
+    # A family in which all are linked with each other.
+    base = " ".join(prose(150))
+    texts += [f"{base} end{k}" for k in range(40)]
     want = grouped_by_all_pairs(texts)
     rounds = []
     parted = jaccard_join.parted_regions
