@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from demandkit.operators import evaluate, forecast, ranking, sales, series
+from demandkit.operators.bootstrap import block_bootstrap
 
 D0 = dt.date(2024, 1, 1)
 
@@ -170,3 +171,13 @@ def test_damaged_workbook_raises_only_its_own_error():
     for content in (b"", b"PK\x03\x04 made-up damaged bytes", bytes(100)):
         with pytest.raises(xlsx.WorkbookError):
             xlsx.decode(content)
+
+
+def test_bootstrap_shuffles_the_series_but_not_their_replicates(spark):
+    rows = [(1, day(i), float(i), 0.0, float(i % 5)) for i in range(40)]
+    components = spark.createDataFrame(rows, "series_id long, ds date, trend double, season double, remainder double")
+    replicates = block_bootstrap(components, times=10)
+    counts = replicates.groupBy("series_id", "rep").agg(F.count("y").alias("n"), F.count_distinct("ds").alias("days"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(tuple, counts.collect())) == [(1, rep, 40, 40) for rep in range(1, 11)]
