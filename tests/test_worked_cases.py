@@ -181,3 +181,8 @@ def test_bootstrap_shuffles_the_series_but_not_their_replicates(spark):
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert sorted(map(tuple, counts.collect())) == [(1, rep, 40, 40) for rep in range(1, 11)]
+
+
+def test_series_are_dealt_over_all_partitions_however_small(spark):
+    rows = spark.range(100).select(F.col("id").alias("series_id"))
+    assert series.by_series(rows).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
