@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import ape, interval_bounds
+from demandkit.operators.series import dealt
 
 KEY = "series_id"
 
 
 def actuals(demand: DataFrame, key: str = KEY) -> DataFrame:
     """Day value of each (key, ds): the largest non-null y over repeated rows."""
-    return demand.groupBy(key, "ds").agg(F.max("y").alias("actual"))
+    return dealt(demand, key, "ds").groupBy(key, "ds").agg(F.max("y").alias("actual"))
 
 
 def align_actuals(forecasts: DataFrame, actual_days: DataFrame, key: str = KEY) -> DataFrame:
