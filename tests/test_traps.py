@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import is_number_text, to_number
-from demandkit.operators import decompose, ets, profile, series
+from demandkit.operators import decompose, ets, evaluate, profile, series
 from demandkit.operators.bootstrap import block_bootstrap
+from demandkit.operators.evaluate import mape_scores as scores
+from demandkit.plans import demand as plans
 from demandkit.sources import tables
 
 from .conftest import tables_dir
@@ -68,6 +70,22 @@ def test_day_values_ignore_row_order(spark):
     assert a == b
 
 
+def test_rows_are_dealt_before_they_are_grouped_by_day(spark):
+    """Grouped where they are scanned, a task would hold all days of its part of a file."""
+    demand, forecasts = tables.daily_demand(spark, tables_dir("sf0.001")), plans._forecasts(spark, tables_dir("sf0.001"))
+    for grouped in (series.prepared_series(demand), evaluate.actuals(demand), forecasts):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_baseline_scores_join_held_out_days_only(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(plans.evaluate, "mape_scores", lambda pairs, keys: joined.append(pairs) or scores(pairs, keys))
+    plans.baseline_model_scores(spark, tables_dir("sf0.001"))
+    plan = joined[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_sub" in plan[plan.index("Join"):]
+
+
 def test_median_timestamp_is_the_same_in_every_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     # Clocks in New York skip this hour.
