@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandkit.functions import smoothing
-from demandkit.operators import cluster, forecast, loess, refit, sales, states
+from demandkit.functions import smoothers, smoothing
+from demandkit.operators import cluster, decompose, forecast, loess, refit, sales, states
 from demandkit.plans import evaluation
 
 D0 = dt.date(2024, 1, 1)
@@ -70,6 +70,19 @@ def test_stored_models_are_carried_like_a_plain_recursion(spark, stored):
         assert np.allclose([rows[h][1] for h in range(1, 29)], want) and rows[1][0] == day(50)
 
 
+def test_series_are_decomposed_in_batches(spark):
+    values = {1: positive(6, 80), 2: positive(7, 12), 3: positive(8, 3)}
+    for method, parts in (("supsmu", smoothers.supsmu), ("stl", lambda y: smoothers.stl(y)[0])):
+        split = decompose.decompose(demand(spark, values), method=method)
+        assert "InPandas" not in split._jdf.queryExecution().optimizedPlan().toString()
+        rows = split.orderBy("series_id", "ds").collect()
+        assert len(rows) == 95
+        for key, y in values.items():
+            trend = [r.trend for r in rows if r.series_id == key]
+            assert trend == ([None] * len(y) if method == "stl" and len(y) <= 14 else pytest.approx(parts(y).tolist(), rel=1e-12))
+        assert all(r.trend is None or abs(r.trend + r.season + r.remainder - r.y) < 1e-9 for r in rows)
+
+
 def test_variances_equal_sums_over_all_earlier_errors(spark, stored):
     got = {}
     for r in states.state_forecast_intervals(stored).collect():
