@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandkit.functions import smoothers, smoothing
-from demandkit.operators import cluster, decompose, forecast, loess, refit, sales, states
+from demandkit.operators import cluster, decompose, ets, forecast, loess, refit, sales, states
 from demandkit.plans import evaluation
 
 D0 = dt.date(2024, 1, 1)
@@ -70,6 +70,27 @@ def test_stored_models_are_carried_like_a_plain_recursion(spark, stored):
         assert np.allclose([rows[h][1] for h in range(1, 29)], want) and rows[1][0] == day(50)
 
 
+def test_stored_models_are_refitted_side_by_side(spark, stored):
+    """Every model's one-step means equal a plain recursion, and no group of rows goes to a Python worker."""
+    values = {1: positive(3, 60), 2: positive(4, 57), 4: positive(5, 30)}
+    fits = ets.refit_one_step(stored.where("alpha IS NOT NULL AND NOT exists(season, s -> s IS NULL) IS TRUE"), demand(spark, values))
+    assert "InPandas" not in fits._jdf.queryExecution().optimizedPlan().toString()
+    rows = {(r.series_id, r.model, r.ds): r for r in fits.collect()}
+    expected = 0
+    for r in stored.where("status = 'ok' AND alpha IS NOT NULL").collect():
+        if r.series_id not in values or r.model not in FORMS or r.season and None in r.season:
+            continue
+        first = (r.fit_end - D0).days + 1
+        y = values[r.series_id][first:]
+        means = smoothing.recursion(y, r.model, r.alpha, r.beta or 0.0, r.gamma or 0.0, 1.0 if r.phi is None else r.phi,
+                                    r.level, r.slope or 0.0, r.season)[0]
+        for k, (value, mean) in enumerate(zip(y, means)):
+            row = rows[r.series_id, r.model, day(first + k)]
+            assert (row.y, row.fitted, row.resid) == pytest.approx((value, mean, value - mean), rel=1e-12, abs=1e-12)
+        expected += len(y)
+    assert len(rows) == expected > 100
+
+
 def test_series_are_decomposed_in_batches(spark):
     values = {1: positive(6, 80), 2: positive(7, 12), 3: positive(8, 3)}
     for method, parts in (("supsmu", smoothers.supsmu), ("stl", lambda y: smoothers.stl(y)[0])):
