@@ -154,7 +154,8 @@ def model_selection(spark: SparkSession, tables_dir: str, horizon: int = HORIZON
     28 days, test the 28 before, train the rest.  Per-model scores are
     written beside the result.
     """
-    prepared = _prepared(spark, tables_dir)
+    # Both phases and all models start from the same series, which are prepared once.
+    prepared = series.by_series(written(_prepared(spark, tables_dir), "prepared_series"))
     fit, validate = split_last(prepared, horizon)
     train, test = split_last(fit, horizon)
     test_fc = all_model_forecasts(train, horizon)
