@@ -85,7 +85,7 @@ def selection_scores(prepared: DataFrame) -> DataFrame:
 
 def model_selection_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which model would have forecast each demand series best, one step ahead and a month ahead."""
-    return selection_scores(_prepared(spark, tables_dir))
+    return selection_scores(series.by_series(written(_prepared(spark, tables_dir), "prepared_series")))
 
 
 def model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:

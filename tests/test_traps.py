@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandkit.functions.exprs import is_number_text, to_number
@@ -11,6 +12,7 @@ from demandkit.operators import decompose, ets, evaluate, profile, series
 from demandkit.operators.bootstrap import block_bootstrap
 from demandkit.operators.evaluate import mape_scores as scores
 from demandkit.plans import demand as plans
+from demandkit.plans import evaluation, modelling
 from demandkit.sources import tables
 
 from .conftest import tables_dir
@@ -70,22 +72,39 @@ def test_day_values_ignore_row_order(spark):
     assert a == b
 
 
-def test_rows_are_dealt_before_they_are_grouped_by_day(spark):
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    """Demand and a stored forecast of two series, made up for the tests."""
+    folder = str(tmp_path_factory.mktemp("small"))
+    demand = [(key, D0 + dt.timedelta(days=k), 20.0 + key * (k % 7) + k / 9) for key in (1, 2) for k in range(90)]
+    spark.createDataFrame(demand, tables.DAILY_DEMAND).write.parquet(f"{folder}/daily_demand.parquet")
+    ahead = [(1, "ses", None, D0 + dt.timedelta(days=89 + h), h, 25.0, 4.0) for h in range(1, 29)]
+    spark.createDataFrame(ahead, tables.FORECAST_ROWS).write.parquet(f"{folder}/forecast_rows.parquet")
+    return folder
+
+
+def test_rows_are_dealt_before_they_are_grouped_by_day(spark, small_tables):
     """Grouped where they are scanned, a task would hold all days of its part of a file."""
-    demand, forecasts = tables.daily_demand(spark, tables_dir("sf0.001")), plans._forecasts(spark, tables_dir("sf0.001"))
+    demand, forecasts = tables.daily_demand(spark, small_tables), plans._forecasts(spark, small_tables)
     for grouped in (series.prepared_series(demand), evaluate.actuals(demand), forecasts):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
         assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]
 
 
-def test_baseline_scores_join_held_out_days_only(spark, monkeypatch):
+def test_baseline_scores_join_held_out_days_only(spark, small_tables, monkeypatch):
     joined = []
     monkeypatch.setattr(plans.evaluate, "mape_scores", lambda pairs, keys: joined.append(pairs) or scores(pairs, keys))
-    plans.baseline_model_scores(spark, tables_dir("sf0.001"))
+    plans.baseline_model_scores(spark, small_tables)
     plan = joined[0]._jdf.queryExecution().optimizedPlan().toString()
     assert "date_sub" in plan[plan.index("Join"):]
 
 
+def test_series_are_prepared_once_for_all_models(spark, small_tables):
+    for select in (modelling.model_selection, evaluation.model_selection_scores):
+        read = select(spark, small_tables).inputFiles()
+        assert read and not any("daily_demand" in name for name in read)
+
+
 def test_median_timestamp_is_the_same_in_every_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     # Clocks in New York skip this hour.
