@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandkit.llm.tables import written
+from demandkit.llm.tables import beside, written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def components(edges: DataFrame) -> DataFrame:
     both = written(both.toDF("node", "near"), "edges")
     labels = written(both.groupBy("node").agg(F.least("node", F.min("near")).alias("component")), "labels")
     while True:
-        near = both.join(labels.withColumnRenamed("node", "near"), "near").groupBy("node").agg(F.min("component").alias("low"))
-        lower = labels.join(near, "node").select("node", F.least("component", "low").alias("component"),
-                                                 F.col("component").alias("was"))
-        jump = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        own = beside(labels)
+        near = both.join(own.withColumnRenamed("node", "near"), "near").groupBy("node").agg(F.min("component").alias("low"))
+        lower = near.join(own, "node").select("node", F.least("component", "low").alias("component"),
+                                              F.col("component").alias("was"))
+        jump = own.select(F.col("node").alias("component"), F.col("component").alias("next"))
         new = written(lower.join(jump, "component", "left").select(
             "node", F.coalesce("next", "component").alias("component"), "was"), "labels")
         labels = new.select("node", "component")

@@ -23,14 +23,12 @@ from pyspark.sql import functions as F
 
 from demandkit.llm.components import components
 from demandkit.llm.decontamination import leaking_rows
-from demandkit.llm.tables import ROW, keyed, map_texts, read, written
+from demandkit.llm.tables import ROW, beside, keyed, map_texts, only_rows, read, written
 from demandkit.llm.words import gram_hashes, mix, split_words, word_hashes
 
 # One n-gram in four, by hash, is counted over the corpus.
 COUNTED = np.uint64(4)
 TWO = np.uint64(2)
-# Row keys that may be broadcast: 16 MB.
-FEW_IDS = 2_000_000
 # Texts and n-grams that one task compares; larger regions are parted by pivots.
 PART_TEXTS, PART_GRAMS = 256, 1_000_000
 # Pivots of a large region in each round.
@@ -232,6 +230,7 @@ def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None)
              pa.array(np.diff(check[at]).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(some))],
             [ROW, "doc_id", "n", "key", "check", "some"])
 
+    # What has a row for each text or n-gram is shuffled: Spark may take it for small and send it through the driver.
     # Equal sets have equal sums of hashes; one row stands for all of them.
     described = map_texts(docs, describe, f"{ROW} long, doc_id long, n long, key long, check long, some array<long>")
     texts = written(described, "gram_sets")
@@ -245,7 +244,7 @@ def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None)
     counts = (texts.select("key", F.explode("some").alias("gram")).groupBy("gram")
               .agg(F.min("key").alias("key"), F.max("key").alias("other")))
     alone = counts.where("key = other").groupBy("key").agg(F.count("*").alias("n_alone"))
-    open_ = written(same.join(alone, "key", "left")
+    open_ = written(same.join(alone.hint("merge"), "key", "left")
                     .where(f"coalesce(n_alone, 0) <= n * {100 - like.percent} div 100").selectExpr(f"leader AS {ROW}"), "open")
 
     def halves(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -260,32 +259,30 @@ def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None)
              pa.array(even, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
             [ROW, "grams", "need", "even", "odd"])
 
-    # Keys alone are small; while they are few, the texts needn't be shuffled for them.
-    ids = F.broadcast(open_) if open_.count() <= FEW_IDS else open_
-    sets = written(map_texts(docs.join(ids, ROW), halves,
+    sets = written(map_texts(only_rows(docs, open_), halves,
                              f"{ROW} long, grams binary, need long, even array<long>, odd array<long>"), "open_sets")
 
     # Linked sets share one of their first n-grams, in any order that is the same for all sets.  The
     # rarest come first: so those of one set only use up places, and frequent ones hardly matter.
     grams = sets.select(ROW, F.explode("even").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("k")).where("k > 1")
-    rarest = grams.join(shared, "gram").groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("k", "gram"))).alias("shared"))
-    begun = (sets.select(ROW, "need", "odd", F.size("even").alias("n_even")).join(rarest, ROW, "left")
+    rarest = grams.join(shared.hint("merge"), "gram").groupBy(ROW).agg(F.sort_array(F.collect_list(F.struct("k", "gram"))).alias("shared"))
+    begun = (sets.select(ROW, "need", "odd", F.size("even").alias("n_even")).join(rarest.hint("merge"), ROW, "left")
              .withColumn("shared", F.coalesce("shared", F.array().cast("array<struct<k:bigint,gram:bigint>>")))
              .withColumn("places", F.expr("need - (n_even - size(shared))")).where("places > 0"))
     firsts = written(begun.select(ROW, F.explode(F.concat(
         F.expr("slice(shared, 1, int(places)).gram"), "odd")).alias("gram")), "first_grams")
     meeting = firsts.groupBy("gram").agg(F.min(ROW).alias("b"), F.max(ROW).alias("c")).where("b != c")
-    regions = components(firsts.join(meeting, "gram").where(f"{ROW} != b").selectExpr(f"{ROW} AS a", "b").distinct())
+    regions = components(firsts.join(meeting.hint("merge"), "gram").where(f"{ROW} != b").selectExpr(f"{ROW} AS a", "b").distinct())
 
     # Regions that pivots don't part are cut by hash, and each pair of parts is one task's work.  Texts
     # linked with the region's pivot have parts of their own, which needn't be compared with each other.
-    members = sets.select(ROW, F.length("grams").cast("long").alias("bytes")).join(regions.toDF(ROW, "region"), ROW)
+    members = sets.select(ROW, F.length("grams").cast("long").alias("bytes")).join(beside(regions).toDF(ROW, "region"), ROW)
     left, near_pivots = parted_regions(members, sets, like)
-    parts = left.groupBy("region").agg(*(
+    parts = written(left.groupBy("region").agg(*(
         F.ceil(F.greatest(F.count_if(which) / PART_TEXTS, F.sum(F.when(which, F.col("bytes")).otherwise(0)) / (8 * PART_GRAMS)))
-        .alias(name) for name, which in (("open", ~F.col("near")), ("closed", F.col("near"))))).where("open > 0")
-    paired = (left.join(parts, "region")
+        .alias(name) for name, which in (("open", ~F.col("near")), ("closed", F.col("near"))))).where("open > 0"), "parts")
+    paired = (left.join(beside(parts), "region")
               .withColumn("part", F.expr(f"if(near, open + pmod(xxhash64({ROW}), greatest(closed, 1)), pmod(xxhash64({ROW}), open))"))
               .withColumn("with", F.explode(F.expr("sequence(0L, if(near, open, open + closed) - 1)")))
               .select("region", F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j"), ROW)
@@ -300,10 +297,11 @@ def near_copies(docs: DataFrame, like: Likeness, last: DataFrame | None = None)
     links = written(paired.groupBy("region", "i", "j").applyInArrow(join_region, "a long, b long"), "links")
     linked = components(links.unionByName(near_pivots)).withColumnRenamed("node", "leader")
     # One row stands for each component.
-    firsts_of = linked.join(same, "leader").groupBy("component").agg(F.min("first").alias("best"))
-    leaders = same.join(linked.join(firsts_of, "component"), "leader", "left").select(
+    own = beside(linked)
+    firsts_of = own.join(same, "leader").groupBy("component").agg(F.min("first").alias("best"))
+    leaders = same.join(own.join(firsts_of, "component").hint("merge"), "leader", "left").select(
         "key", "check", "n", F.coalesce("best", "first").alias("first"))
-    return texts.drop("some").join(leaders, ["key", "check", "n"], "left").select(ROW, "doc_id", "n", "first")
+    return texts.drop("some").join(leaders.hint("merge"), ["key", "check", "n"], "left").select(ROW, "doc_id", "n", "first")
 
 
 def near_duplicates(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:

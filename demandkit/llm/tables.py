@@ -19,6 +19,10 @@ from demandkit.sources.tables import table_location
 SLICE_BYTES = 4_000_000
 # Column for a row's own key; unlikely among a table's own.
 ROW = "_row_key"
+# Rows that a table may have to be broadcast: some MB.
+FEW_ROWS = 100_000
+# Bitmaps of 4 kB that may be broadcast.
+FEW_BITMAPS = 4096
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,6 +65,29 @@ def keyed(df: DataFrame) -> DataFrame:
         *(F.col(f"`{c}`") for c in df.columns), F.expr("shiftleft(_number, 40) + _index").alias(ROW))
 
 
+def beside(table: DataFrame) -> DataFrame:
+    """A written ``table`` as the smaller side of a join: broadcast while it has few rows, or else shuffled.
+
+    Spark judges tables by their compressed files and would send some through the driver
+    that take ten times as much memory as it allows for.
+    """
+    return F.broadcast(table) if table.count() <= FEW_ROWS else table.hint("merge")
+
+
+def only_rows(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``ROW`` is in the written table ``ids``.
+
+    Texts needn't be shuffled for it: the keys are broadcast as one bit for each row of a file.
+    """
+    bitmaps = written(ids.groupBy(F.bitmap_bucket_number(ROW).alias("_bucket"))
+                      .agg(F.bitmap_construct_agg(F.bitmap_bit_position(ROW)).alias("_bits")), "row_bits")
+    if bitmaps.count() > FEW_BITMAPS:
+        return df.join(ids.hint("merge"), ROW, "left_semi")
+    at = f"cast(bitmap_bit_position({ROW}) as int)"
+    has = F.expr(f"getbit(cast(conv(hex(substring(_bits, int({at} / 8) + 1, 1)), 16, 10) as int), {at} % 8) = 1")
+    return df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(ROW) == F.col("_bucket")).where(has).select(*df.columns)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of ``column``, or a single row."""
     for batch in batches:

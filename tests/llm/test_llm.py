@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from demandkit.llm import (byte_bpe, decontamination, jaccard_join, language_id, licenses, quality_rules, substring_dedup,
-                           suffix_dedup, token_files, toxicity)
+                           suffix_dedup, tables, token_files, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -135,6 +135,30 @@ def test_large_regions_are_parted_without_losing_links(spark, monkeypatch):
     assert rounds[0][1].count() > 0
 
 
+@pytest.mark.parametrize("few", [4096, 0])
+def test_rows_are_chosen_by_bits_instead_of_broadcast_keys(spark, monkeypatch, few):
+    monkeypatch.setattr(tables, "FEW_BITMAPS", few)
+    sent = []
+    monkeypatch.setattr(tables.F, "broadcast", lambda df: sent.append(df.count()) or df.hint("broadcast"))
+    keys = [file * 2**40 + row for file in range(3) for row in range(0, 40_000, 7)]
+    rows = spark.createDataFrame([(k, f"text {k}") for k in keys], f"{tables.ROW} long, text string")
+    wanted = {k for k in keys if k % 3 == 0}
+    ids = tables.written(spark.createDataFrame([(k,) for k in wanted], f"{tables.ROW} long"), "ids")
+    got = tables.only_rows(rows, ids).collect()
+    assert sorted(r.text for r in got) == sorted(f"text {k}" for k in wanted)
+    assert sum(sent) <= 9
+
+
+def test_near_duplicates_without_broadcasting_keys_or_labels(docs, monkeypatch):
+    sent = []
+    monkeypatch.setattr(tables, "FEW_ROWS", 3)
+    monkeypatch.setattr(tables.F, "broadcast", lambda df: sent.append(0 if "_file" in df.columns else df.count()) or df.hint("broadcast"))
+    like = jaccard_join.Likeness(words=4, percent=85)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs, like).collect()}
+    assert got == grouped_by_all_pairs(made_up_texts())
+    assert max(sent) <= 3, "a table with a row for each text"
+
+
 def test_near_duplicates_keep_one_row_of_each_also_without_ids(spark, no_items):
     rng = random.Random(5)
     a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(4))
